@@ -146,7 +146,7 @@ def _lead_rates(extra: list[Column] | None = None) -> list[Column]:
 
 def kpi_channels(pop: DataFrame) -> DataFrame:
     g = pop.groupBy("channel").agg(
-        *_lead_rates([F.avg("days_in_funnel").alias("_d"), F.avg("n_messages").alias("_m")])
+        *_lead_rates([F.avg(F.col("days_in_funnel").cast("decimal(18,2)")).alias("_d"), F.avg("n_messages").alias("_m")])
     )
     return g.select(
         "channel",
@@ -204,7 +204,7 @@ def kpi_sources(pop: DataFrame) -> DataFrame:
             F.col("source_detail").alias("source"),
             F.coalesce(F.col("campaign"), F.col("source_detail")).alias("label"),
         )
-        .agg(*_lead_rates([F.avg("days_in_funnel").alias("_d"), F.avg("n_messages").alias("_m")]))
+        .agg(*_lead_rates([F.avg(F.col("days_in_funnel").cast("decimal(18,2)")).alias("_d"), F.avg("n_messages").alias("_m")]))
     )
     return g.select(
         "channel",
@@ -242,25 +242,35 @@ def kpi_cohorts(pop: DataFrame, cut: Column, cfg: Settings = DEFAULT) -> DataFra
     )
 
 
-def kpi_funnel(pop: DataFrame, stays: DataFrame) -> DataFrame:
-    """Per stage name: leads that ever reached it, leads sitting there, median summed days."""
+def kpi_funnel_by(pop: DataFrame, stays: DataFrame, by: list[str]) -> DataFrame:
+    """Funnel by stage reached, per segment `by` (columns of the population)."""
+    seg = pop.select("contact_id", *by)
     per_lead = (
-        _semi(stays, pop)
-        .where(F.col("is_terminal") == F.lit(False))
-        .groupBy("contact_id", "stage")
+        stays.where(F.col("is_terminal") == F.lit(False))
+        .join(seg, "contact_id")
+        .groupBy(*by, "contact_id", "stage")
         .agg(
             F.sum("days").alias("days"),
             F.max(F.col("is_current")).alias("current"),
             F.min("stage_order").alias("stage_order"),
         )
     )
-    g = per_lead.groupBy("stage").agg(
+    g = per_lead.groupBy(*by, "stage").agg(
         F.min("stage_order").alias("stage_order"),
         F.count(F.lit(1)).cast("long").alias("reached"),
         count_if(F.col("current")).alias("stalled_here"),
     )
-    med = _median(per_lead, ["stage"], "days", 0.5, "median_days", 1)
-    return g.join(med, "stage", "left").select("stage", "stage_order", "reached", "stalled_here", "median_days")
+    med = _median(per_lead, [*by, "stage"], "days", 0.5, "median_days", 1)
+    return g.join(med, [*by, "stage"], "left").select(*by, "stage", "stage_order", "reached", "stalled_here", "median_days")
+
+
+def kpi_funnel(pop: DataFrame, stays: DataFrame) -> DataFrame:
+    """Per stage name: leads that ever reached it, leads sitting there, median summed days."""
+    return kpi_funnel_by(pop, stays, [])
+
+
+def won_by(pop: DataFrame, by: list[str]) -> DataFrame:
+    return pop.groupBy(*by).agg(count_if(F.col("is_won")).alias("won"))
 
 
 def kpi_stalled(pop: DataFrame, stays: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.config import DEFAULT, Settings
 from leadlens.operators import attribution as attr
-from leadlens.operators import kpis, profiling, staging
+from leadlens.operators import kpis, profiling, readings, staging
 from leadlens.operators.kpis import NO_FILTER, Filters
 from leadlens.plans.model import FunnelModel
 from leadlens.sources.raw import RawTables
@@ -288,3 +288,125 @@ def bernoulli_sample(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
 
 def attribute_keys(spark: SparkSession, folder: str) -> list[str]:
     return staging.attribute_keys(_raw(spark, folder)["contact_attributes"])
+
+
+# ---- derived readings -----------------------------------------------------------------------
+
+
+class _Sections:
+    """KPI sections of one filtered population, built on demand over a materialized model."""
+
+    def __init__(self, spark: SparkSession, folder: str, filters: Filters = NO_FILTER):
+        self.m = _model(spark, folder).materialize_core()
+        self.pop = kpis.filter_population(self.m.fct_leads, filters)
+
+    def summary(self) -> DataFrame:
+        return kpis.kpi_summary(self.pop)
+
+    def funnel(self) -> DataFrame:
+        return kpis.kpi_funnel(self.pop, self.m.stays_all)
+
+    def stalled(self) -> DataFrame:
+        return kpis.kpi_stalled(self.pop, self.m.stays_all, self.m.cfg)
+
+    def channels(self) -> DataFrame:
+        return kpis.kpi_channels(self.pop)
+
+    def cohorts(self) -> DataFrame:
+        return kpis.kpi_cohorts(self.pop, self.m.cut, self.m.cfg)
+
+    def sales(self) -> DataFrame:
+        return kpis.kpi_sales_by_month(self.pop, self.m.stays_all, self.m.cfg)
+
+    def sellers(self) -> DataFrame:
+        return kpis.kpi_sellers(self.pop, self.m.stays_all, self.m.dim_team, self.m.cfg)
+
+    def handoff(self) -> DataFrame:
+        return kpis.kpi_handoff(self.pop)
+
+    def channel_month(self) -> DataFrame:
+        return kpis.kpi_channel_month(self.pop, self.m.cut, self.m.cfg)
+
+    def cutoff_month(self):
+        from pyspark.sql import functions as F
+
+        ctx = kpis.kpi_context(self.m.fct_leads, self.m.cfg)
+        return ctx.select(F.date_format("cutoff", "yyyy-MM")).scalar()
+
+
+def funnel_dropoff(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    s = _Sections(spark, folder, filters)
+    return readings.funnel_path(s.funnel(), s.summary().select("won"))
+
+
+def worst_step(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    s = _Sections(spark, folder, filters)
+    return readings.worst_step(readings.funnel_path(s.funnel(), s.summary().select("won")))
+
+
+def slowest_stage(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    return readings.slowest_stage(_Sections(spark, folder, filters).funnel())
+
+
+def period_over_period(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    s = _Sections(spark, folder, filters)
+    return readings.period_over_period(s.cohorts(), s.sales(), s.cutoff_month())
+
+
+def weighted_window_conversion(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    return readings.weighted_window_conversion(_Sections(spark, folder, filters).cohorts())
+
+
+def channel_mix(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    s = _Sections(spark, folder, filters)
+    return readings.channel_mix(s.channels(), s.summary())
+
+
+def channel_gap(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    return readings.channel_gap(_Sections(spark, folder, filters).channels())
+
+
+def seller_gap(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    return readings.seller_gap(_Sections(spark, folder, filters).sellers())
+
+
+def risk_rules(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    s = _Sections(spark, folder, filters)
+    return readings.risk_rules(s.summary(), s.stalled())
+
+
+def finding_rules(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    s = _Sections(spark, folder, filters)
+    return readings.finding_rules(s.channels(), s.summary(), s.handoff(), s.stalled())
+
+
+def channel_month_matrix(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    return readings.channel_month_matrix(_Sections(spark, folder, filters).channel_month())
+
+
+def live_portfolio(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    s = _Sections(spark, folder, filters)
+    return readings.live_portfolio(s.summary(), s.stalled())
+
+
+def sellers_with_total(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    s = _Sections(spark, folder, filters)
+    return readings.sellers_with_total(kpis.seller_rows(s.pop, s.m.stays_all, s.m.dim_team, s.m.cfg))
+
+
+def rank_channels(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    return readings.rank_channels(_Sections(spark, folder, filters).channels())
+
+
+def monthly_evolution(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    s = _Sections(spark, folder, filters)
+    return readings.monthly_evolution(s.sales(), s.cohorts(), s.cutoff_month())
+
+
+def funnel_dropoff_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """The funnel path of every seller's own leads, all sellers in one job."""
+    s = _Sections(spark, folder)
+    pop = s.pop.join(s.m.dim_team.select("member_id").withColumnRenamed("member_id", "seller_id"), "seller_id", "left_semi")
+    funnel = kpis.kpi_funnel_by(pop, s.m.stays_all, ["seller_id"])
+    won = kpis.won_by(pop, ["seller_id"])
+    return readings.funnel_path(funnel, won, ["seller_id"])
