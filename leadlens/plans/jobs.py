@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.config import DEFAULT, Settings
 from leadlens.operators import attribution as attr
-from leadlens.operators import kpis, profiling, readings, staging
+from leadlens.operators import contracts, exports, kpis, profiling, readings, staging
 from leadlens.operators.kpis import NO_FILTER, Filters
+from leadlens.plans import pipeline
 from leadlens.plans.model import FunnelModel
 from leadlens.sources.raw import RawTables
 
@@ -410,3 +411,107 @@ def funnel_dropoff_by_seller(spark: SparkSession, folder: str) -> DataFrame:
     funnel = kpis.kpi_funnel_by(pop, s.m.stays_all, ["seller_id"])
     won = kpis.won_by(pop, ["seller_id"])
     return readings.funnel_path(funnel, won, ["seller_id"])
+
+
+# ---- contracts ------------------------------------------------------------------------------
+
+
+def contract_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return contracts.contract_unique(_raw(spark, folder).tables)
+
+
+def contract_exact_count(spark: SparkSession, folder: str) -> DataFrame:
+    return contracts.contract_exact_count(_raw(spark, folder)["contact_attributes"])
+
+
+def contract_constant(spark: SparkSession, folder: str) -> DataFrame:
+    return contracts.contract_constant(_raw(spark, folder)["crm_sync"])
+
+
+def contract_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return contracts.contract_coverage(_model(spark, folder).fct_leads)
+
+
+def coherence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return contracts.coherence_audit(m.raw["tool_calls"], m.raw["crm_sync"], m.fct_leads, m.cfg)
+
+
+def anti_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    tables = dict(m.raw.tables)
+    tables["lead_attribution"] = m.lead_attribution
+    return contracts.anti_orphans(tables)
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return contracts.quarantine_bad_rows(m.raw.tables, m.filler_fields, m.cfg)
+
+
+# ---- pipeline, storage and exports ----------------------------------------------------------
+
+
+def _dataset_id(folder: str) -> str:
+    return folder.rstrip("/").rsplit("/", 1)[-1] or "default"
+
+
+def load_dataset(spark: SparkSession, folder: str, dataset_id: str | None = None, store: str | None = None) -> DataFrame:
+    return pipeline.load_dataset(spark, folder, dataset_id or _dataset_id(folder), pipeline.DatasetStore(spark, store))
+
+
+def fidelity_check(spark: SparkSession, folder: str, dataset_id: str | None = None, store: str | None = None) -> DataFrame:
+    ds = dataset_id or _dataset_id(folder)
+    st = pipeline.DatasetStore(spark, store)
+    if not st.has_dataset("raw", "contacts", ds):
+        pipeline.load_dataset(spark, folder, ds, st)
+    return pipeline.fidelity_check(spark, folder, st, ds)
+
+
+def profile_report(spark: SparkSession, folder: str, dataset_id: str | None = None, store: str | None = None) -> DataFrame:
+    ds = dataset_id or _dataset_id(folder)
+    st = pipeline.DatasetStore(spark, store)
+    pipeline.load_dataset(spark, folder, ds, st)
+    return pipeline.profile_dataset(st, ds)
+
+
+def model_dataset(spark: SparkSession, folder: str, dataset_id: str | None = None, store: str | None = None) -> DataFrame:
+    ds = dataset_id or _dataset_id(folder)
+    st = pipeline.DatasetStore(spark, store)
+    pipeline.load_dataset(spark, folder, ds, st)
+    pipeline.profile_dataset(st, ds)
+    return pipeline.model_dataset(st, ds)
+
+
+def rerun_from_phase(
+    spark: SparkSession, folder: str, phase: str = "profile", dataset_id: str | None = None, store: str | None = None
+) -> DataFrame:
+    ds = dataset_id or _dataset_id(folder)
+    st = pipeline.DatasetStore(spark, store)
+    if phase != "ingest" and not st.has_dataset("raw", "contacts", ds):
+        pipeline.load_dataset(spark, folder, ds, st)
+    return pipeline.rerun_from_phase(spark, folder, phase, ds, st)
+
+
+def lead_snapshot(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Build the snapshot, store it and its dictionary-encoded twin, return the stored rows."""
+    m = _model(spark, folder).materialize_core()
+    snap = exports.lead_snapshot(
+        m.fct_leads, m.stays_all, m.raw["contacts"], m.dim_stages, m.stage_days_map, m.tool_call_maps, m.cfg
+    )
+    st = pipeline.DatasetStore(spark, store)
+    ds = _dataset_id(folder)
+    st.write(snap, "export", "lead_snapshot", ds)
+    stored = st.read("export", "lead_snapshot", ds)
+    dictionary = exports.dictionary_encode(stored)
+    st.write(dictionary, "export", "dictionary", ds)
+    st.write(exports.encode_columns(stored, st.read("export", "dictionary", ds)), "export", "lead_snapshot_encoded", ds)
+    return stored
+
+
+def dictionary_encode(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.dictionary_encode(_model(spark, folder).fct_leads)
+
+
+def latest_campaign_per_lead(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.latest_campaign_per_lead(_raw(spark, folder)["campaign_contacts"])
