@@ -15,6 +15,7 @@ from leadlens.operators import attribution as attr
 from leadlens.operators import contracts, exports, kpis, profiling, readings, staging
 from leadlens.operators.kpis import NO_FILTER, Filters
 from leadlens.plans import pipeline
+from leadlens.streaming import jobs as streaming
 from leadlens.plans.model import FunnelModel
 from leadlens.sources.raw import RawTables
 
@@ -515,3 +516,31 @@ def dictionary_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_campaign_per_lead(spark: SparkSession, folder: str) -> DataFrame:
     return exports.latest_campaign_per_lead(_raw(spark, folder)["campaign_contacts"])
+
+
+# ---- streaming ------------------------------------------------------------------------------
+
+
+def _stream_store(spark: SparkSession, folder: str, name: str, store: str | None) -> str:
+    root = (store or pipeline.default_store(spark)).rstrip("/")
+    return f"{root}/stream/{_dataset_id(folder)}/{name}"
+
+
+def stream_touchpoints(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    m = _model(spark, folder)
+    path = _stream_store(spark, folder, "touchpoints", store)
+    streaming.stream_touchpoints(spark, folder, path, m.kept_keys, m.dim_ads, m.cfg)
+    return streaming.stored_touchpoints(spark, path)
+
+
+def stream_current_stage(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    m = _model(spark, folder)
+    path = _stream_store(spark, folder, "current_stage", store)
+    streaming.stream_current_stage(spark, folder, path, m.filler_fields, m.dim_stages, m.cfg)
+    return streaming.stored_current_stage(spark, path)
+
+
+def stream_daily_messages(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    path = _stream_store(spark, folder, "daily_messages", store)
+    streaming.stream_daily_messages(spark, folder, path)
+    return streaming.stored_daily_messages(spark, path)
