@@ -133,3 +133,24 @@ def latest_campaign_per_lead(campaign_contacts: DataFrame) -> DataFrame:
         F.min(F.struct((-F.unix_micros("sent_at")).alias("k"), "campaign_code", "sent_at")).alias("_l"),
         F.count(F.lit(1)).cast("long").alias("n_campaigns"),
     ).select("contact_id", "_l.campaign_code", "_l.sent_at", "n_campaigns")
+
+
+def upsert_stored_leads(spark, path: str, fresh: DataFrame, load_id: str) -> DataFrame:
+    """Merge `fresh` into the mart stored at `path` (created on first use) and store it.
+
+    The merged rows are checkpointed before the stored copy is replaced, so the write never
+    reads the files it overwrites.
+    """
+    from leadlens.sources.storage import materialize
+    from leadlens.streaming.buckets import path_exists
+
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path)
+    else:
+        from pyspark.sql import types as T
+
+        schema = T.StructType([*fresh.schema.fields, T.StructField("last_changed", T.StringType(), True)])
+        stored = spark.createDataFrame([], schema)
+    merged = materialize(merge_leads(stored, fresh, load_id))
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

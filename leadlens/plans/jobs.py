@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.config import DEFAULT, Settings
 from leadlens.operators import attribution as attr
-from leadlens.operators import contracts, exports, kpis, profiling, readings, staging
+from leadlens.operators import contracts, diff, exports, kpis, predictive, profiling, readings, staging
 from leadlens.operators.kpis import NO_FILTER, Filters
 from leadlens.plans import pipeline
 from leadlens.streaming import jobs as streaming
 from leadlens.plans.model import FunnelModel
 from leadlens.sources.raw import RawTables
+from leadlens.sources.storage import materialize
 
 
 def _model(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> FunnelModel:
@@ -544,3 +545,31 @@ def stream_daily_messages(spark: SparkSession, folder: str, store: str | None =
     path = _stream_store(spark, folder, "daily_messages", store)
     streaming.stream_daily_messages(spark, folder, path)
     return streaming.stored_daily_messages(spark, path)
+
+
+# ---- forward-looking readings ---------------------------------------------------------------
+
+
+def stage_absorption_probability(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return predictive.stage_absorption_probability(m.stays_all, m.dim_stages, m.cfg)
+
+
+def approx_stay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return predictive.approx_stay_percentiles(_model(spark, folder).stays_all)
+
+
+def win_propensity(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
+    m = _model(spark, folder).materialize_core()
+    return predictive.win_propensity(m.fct_leads, seed)
+
+
+# ---- cross-checks ---------------------------------------------------------------------------
+
+
+def filter_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Disagreements between the DataFrame and SQL formulations of the panel; none expected."""
+    m = _model(spark, folder).materialize_core()
+    seller = m.fct_leads.where("seller_id IS NOT NULL").agg({"seller_id": "min"}).first()[0]
+    appts = materialize(m.fct_appointments)
+    return diff.filter_matrix(spark, m.fct_leads, m.stays_all, m.fct_tool_calls, m.dim_team, appts, diff.filter_cases(seller))
