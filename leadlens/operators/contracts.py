@@ -152,16 +152,21 @@ TIMESTAMP_COLUMNS = {
     "appointments": ("scheduled_for", "created_at"),
 }
 JSON_COLUMNS = {"messages": ("payload",), "tool_calls": ("arguments", "result"), "crm_sync": ("payload",)}
-ROW_REF = {
-    "contacts": F.col("contact_id").cast("string"),
-    "stage_changes": F.concat_ws("|", F.col("entity_id").cast("string"), F.col("created_at")),
-    "messages": F.col("id").cast("string"),
-    "tool_calls": F.col("call_id").cast("string"),
-    "appointments": F.col("appointment_id").cast("string"),
-    "crm_sync": F.col("contact_id").cast("string"),
+# Column(s) that identify a raw row in the quarantine output, per table.
+ROW_REF_COLUMNS = {
+    "contacts": ("contact_id",),
+    "stage_changes": ("entity_id", "created_at"),
+    "messages": ("id",),
+    "tool_calls": ("call_id",),
+    "appointments": ("appointment_id",),
+    "crm_sync": ("contact_id",),
 }
 
 
+def _row_ref(table: str):
+    return F.concat_ws("|", *[F.col(c).cast("string") for c in ROW_REF_COLUMNS[table]])
+
+
 def quarantine_bad_rows(tables: dict[str, DataFrame], filler_fields: list[str], cfg: Settings = DEFAULT) -> DataFrame:
     """Rows the model cannot use, one per (table, distinct raw row, failed rule)."""
     parts = []
@@ -169,11 +174,11 @@ def quarantine_bad_rows(tables: dict[str, DataFrame], filler_fields: list[str],
     def emit(table: str, df: DataFrame, rule: str, bad, value) -> None:
         parts.append(
             df.where(bad).select(
-                F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), ROW_REF[table].alias("row_ref"), value.cast("string").alias("value")
+                F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), _row_ref(table).alias("row_ref"), value.cast("string").alias("value")
             )
         )
 
-    distinct = {t: tables[t].distinct() for t in ROW_REF}
+    distinct = {t: tables[t].distinct() for t in ROW_REF_COLUMNS}
     for t, cols in TIMESTAMP_COLUMNS.items():
         for c in cols:
             emit(t, distinct[t], "bad_timestamp", F.col(c).isNotNull() & ~is_instant_text(F.col(c)), F.col(c))
@@ -189,7 +194,7 @@ def quarantine_bad_rows(tables: dict[str, DataFrame], filler_fields: list[str],
         moves.join(stage_ids, "_sid", "left_anti").select(
             F.lit("stage_changes").alias("table_name"),
             F.lit("unknown_stage").alias("rule"),
-            ROW_REF["stage_changes"].alias("row_ref"),
+            _row_ref("stage_changes").alias("row_ref"),
             F.col("new_value").cast("string").alias("value"),
         )
     )
@@ -202,7 +207,7 @@ def quarantine_bad_rows(tables: dict[str, DataFrame], filler_fields: list[str],
         orphan = df.join(contacts.select("_cid").distinct(), df[col] == F.col("_cid"), "left_anti")
         parts.append(
             orphan.select(
-                F.lit(t).alias("table_name"), F.lit("orphan_contact").alias("rule"), ROW_REF[t].alias("row_ref"),
+                F.lit(t).alias("table_name"), F.lit("orphan_contact").alias("rule"), _row_ref(t).alias("row_ref"),
                 F.col(col).cast("string").alias("value"),
             )
         )
@@ -214,7 +219,7 @@ def quarantine_bad_rows(tables: dict[str, DataFrame], filler_fields: list[str],
         early = df.join(contacts, df[col] == F.col("_cid")).where(parse_instant(F.col(ts)) < F.col("_created"))
         parts.append(
             early.select(
-                F.lit(t).alias("table_name"), F.lit("before_creation").alias("rule"), ROW_REF[t].alias("row_ref"),
+                F.lit(t).alias("table_name"), F.lit("before_creation").alias("rule"), _row_ref(t).alias("row_ref"),
                 F.col(ts).cast("string").alias("value"),
             )
         )
