@@ -20,7 +20,11 @@ from leadlens.functions.times import parse_instant
 
 def touch_messages(messages: DataFrame) -> DataFrame:
     """Distinct message ids that carry a payload."""
-    return messages.where(F.col("payload").isNotNull()).dropDuplicates(["id"])
+    return (
+        messages.select("id", "contact_id", "sent_at", "payload")
+        .where(F.col("payload").isNotNull())
+        .dropDuplicates(["id"])
+    )
 
 
 def json_key_whitelist(messages: DataFrame, kept_keys: list[str]) -> DataFrame:

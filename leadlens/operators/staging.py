@@ -51,16 +51,9 @@ def dim_ads(ad_catalog: DataFrame) -> DataFrame:
 
 def clean_messages(messages: DataFrame) -> DataFrame:
     """One row per message id with a typed instant; content, payload and flags dropped."""
-    return messages.dropDuplicates(["id"]).select(
-        "id",
-        "contact_id",
-        "direction",
-        "sender_kind",
-        "sender_id",
-        "channel",
-        "template_id",
-        parse_instant(F.col("sent_at")).alias("sent_at"),
-    )
+    # project before de-duplicating so message bodies never enter the shuffle
+    kept = messages.select("id", "contact_id", "direction", "sender_kind", "sender_id", "channel", "template_id", "sent_at")
+    return kept.dropDuplicates(["id"]).withColumn("sent_at", parse_instant(F.col("sent_at")))
 
 
 def fct_appointments(appointments: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
@@ -80,7 +73,8 @@ def fct_appointments(appointments: DataFrame, cfg: Settings = DEFAULT) -> DataFr
 
 def fct_tool_calls(tool_calls: DataFrame) -> DataFrame:
     """One row per call id; duration and result are noise and are not carried."""
-    return tool_calls.dropDuplicates(["call_id"]).select(
+    kept = tool_calls.select("call_id", "contact_id", "assistant_id", "tool_name", "success", "arguments", "executed_at")
+    return kept.dropDuplicates(["call_id"]).select(
         "call_id",
         "contact_id",
         "assistant_id",

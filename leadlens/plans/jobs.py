@@ -25,6 +25,11 @@ def _model(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> FunnelM
     return FunnelModel.from_folder(spark, folder, cfg)
 
 
+def _core(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> FunnelModel:
+    """A model whose mart, stays, tool calls and appointments come from the fingerprinted store."""
+    return _model(spark, folder, cfg).use_stored_core(folder)
+
+
 def _raw(spark: SparkSession, folder: str) -> RawTables:
     return RawTables.read(spark, folder)
 
@@ -141,7 +146,7 @@ def tool_call_maps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_leads(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).fct_leads
+    return _core(spark, folder).fct_leads
 
 
 # ---- KPIs -----------------------------------------------------------------------------------
@@ -152,85 +157,85 @@ def _pop(m: FunnelModel, filters: Filters) -> DataFrame:
 
 
 def filter_population(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    return _pop(_model(spark, folder), filters).select("contact_id")
+    return _pop(_core(spark, folder), filters).select("contact_id")
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _core(spark, folder)
     return kpis.filter_options(m.fct_leads, m.dim_team)
 
 
 def kpi_summary(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    return kpis.kpi_summary(_pop(_model(spark, folder), filters))
+    return kpis.kpi_summary(_pop(_core(spark, folder), filters))
 
 
 def kpi_sales_by_month(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    m = _model(spark, folder)
+    m = _core(spark, folder)
     return kpis.kpi_sales_by_month(_pop(m, filters), m.stays_all, m.cfg)
 
 
 def kpi_channels(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    return kpis.kpi_channels(_pop(_model(spark, folder), filters))
+    return kpis.kpi_channels(_pop(_core(spark, folder), filters))
 
 
 def kpi_campaigns(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    return kpis.kpi_campaigns(_pop(_model(spark, folder), filters))
+    return kpis.kpi_campaigns(_pop(_core(spark, folder), filters))
 
 
 def kpi_channel_month(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    m = _model(spark, folder)
+    m = _core(spark, folder)
     return kpis.kpi_channel_month(_pop(m, filters), m.cut, m.cfg)
 
 
 def kpi_sources(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    return kpis.kpi_sources(_pop(_model(spark, folder), filters))
+    return kpis.kpi_sources(_pop(_core(spark, folder), filters))
 
 
 def kpi_cohorts(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    m = _model(spark, folder)
+    m = _core(spark, folder)
     return kpis.kpi_cohorts(_pop(m, filters), m.cut, m.cfg)
 
 
 def kpi_funnel(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    m = _model(spark, folder)
+    m = _core(spark, folder)
     return kpis.kpi_funnel(_pop(m, filters), m.stays_all)
 
 
 def kpi_stalled(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    m = _model(spark, folder)
+    m = _core(spark, folder)
     return kpis.kpi_stalled(_pop(m, filters), m.stays_all, m.cfg)
 
 
 def kpi_sellers(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    m = _model(spark, folder)
+    m = _core(spark, folder)
     return kpis.kpi_sellers(_pop(m, filters), m.stays_all, m.dim_team, m.cfg)
 
 
 def kpi_context(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _core(spark, folder)
     return kpis.kpi_context(m.fct_leads, m.cfg)
 
 
 def kpi_handoff(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    return kpis.kpi_handoff(_pop(_model(spark, folder), filters))
+    return kpis.kpi_handoff(_pop(_core(spark, folder), filters))
 
 
 def kpi_tools(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    m = _model(spark, folder)
+    m = _core(spark, folder)
     return kpis.kpi_tools(_pop(m, filters), m.fct_tool_calls)
 
 
 def kpi_demand(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    return kpis.kpi_demand(_pop(_model(spark, folder), filters))
+    return kpis.kpi_demand(_pop(_core(spark, folder), filters))
 
 
 def kpi_no_show(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    m = _model(spark, folder)
+    m = _core(spark, folder)
     return kpis.kpi_no_show(_pop(m, filters), m.fct_appointments)
 
 
 def kpi_panel(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
-    m = _model(spark, folder).materialize_core()
+    m = _core(spark, folder)
     return kpis.kpi_panel(kpis.panel_sections(m.fct_leads, m.stays_all, m.fct_tool_calls, m.dim_team, filters, m.cfg))
 
 
@@ -300,7 +305,7 @@ class _Sections:
     """KPI sections of one filtered population, built on demand over a materialized model."""
 
     def __init__(self, spark: SparkSession, folder: str, filters: Filters = NO_FILTER):
-        self.m = _model(spark, folder).materialize_core()
+        self.m = _core(spark, folder)
         self.pop = kpis.filter_population(self.m.fct_leads, filters)
 
     def summary(self) -> DataFrame:
@@ -431,7 +436,7 @@ def contract_constant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contract_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return contracts.contract_coverage(_model(spark, folder).fct_leads)
+    return contracts.contract_coverage(_core(spark, folder).fct_leads)
 
 
 def coherence_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,7 +502,7 @@ def rerun_from_phase(
 
 def lead_snapshot(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Build the snapshot, store it and its dictionary-encoded twin, return the stored rows."""
-    m = _model(spark, folder).materialize_core()
+    m = _core(spark, folder)
     snap = exports.lead_snapshot(
         m.fct_leads, m.stays_all, m.raw["contacts"], m.dim_stages, m.stage_days_map, m.tool_call_maps, m.cfg
     )
@@ -512,7 +517,7 @@ def lead_snapshot(spark: SparkSession, folder: str, store: str | None = None) ->
 
 
 def dictionary_encode(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.dictionary_encode(_model(spark, folder).fct_leads)
+    return exports.dictionary_encode(_core(spark, folder).fct_leads)
 
 
 def latest_campaign_per_lead(spark: SparkSession, folder: str) -> DataFrame:
@@ -551,16 +556,16 @@ def stream_daily_messages(spark: SparkSession, folder: str, store: str | None =
 
 
 def stage_absorption_probability(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _core(spark, folder)
     return predictive.stage_absorption_probability(m.stays_all, m.dim_stages, m.cfg)
 
 
 def approx_stay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return predictive.approx_stay_percentiles(_model(spark, folder).stays_all)
+    return predictive.approx_stay_percentiles(_core(spark, folder).stays_all)
 
 
 def win_propensity(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
-    m = _model(spark, folder).materialize_core()
+    m = _core(spark, folder)
     return predictive.win_propensity(m.fct_leads, seed)
 
 
@@ -569,7 +574,7 @@ def win_propensity(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame
 
 def filter_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Disagreements between the DataFrame and SQL formulations of the panel; none expected."""
-    m = _model(spark, folder).materialize_core()
+    m = _core(spark, folder)
     seller = m.fct_leads.where("seller_id IS NOT NULL").agg({"seller_id": "min"}).first()[0]
     appts = materialize(m.fct_appointments)
     return diff.filter_matrix(spark, m.fct_leads, m.stays_all, m.fct_tool_calls, m.dim_team, appts, diff.filter_cases(seller))

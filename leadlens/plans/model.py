@@ -9,6 +9,7 @@ names, each guarded against growing past a pivot limit.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from leadlens.config import DEFAULT, Settings
 from leadlens.operators import attribution as attr
 from leadlens.operators import leads as lead_ops
 from leadlens.operators import profiling, staging, timeline
-from leadlens.sources.raw import RawTables
-from leadlens.sources.storage import materialize
+from leadlens.sources.raw import RawTables, table_path
+from leadlens.sources.storage import checkpoint_dir, list_files, materialize, path_exists
 
 
 class FunnelModel:
@@ -214,6 +215,29 @@ class FunnelModel:
         self.__dict__.pop("cut", None)
         return self
 
+    CORE = ("fct_leads", "stays_all", "fct_tool_calls", "fct_appointments")
+
+    def use_stored_core(self, folder: str, version: str = "1") -> FunnelModel:
+        """Read the mart and its finer facts from a store keyed by the raw files' fingerprint.
+
+        The key hashes every raw file's path, length and modification time together with the
+        settings, so a changed extract never reuses stale facts. When the store is missing,
+        the facts are built once, written to the shared checkpoint folder and read back; later
+        jobs over the same extract scan the stored rows instead of rebuilding the model.
+        """
+        spark = self.spark
+        listing = [f for name in self.raw.names() for f in list_files(spark, table_path(folder, name))]
+        key = hashlib.sha1(repr((version, repr(self.cfg), listing)).encode()).hexdigest()
+        root = f"{checkpoint_dir(spark).rstrip('/')}/leadlens_core/{key}"
+        if not path_exists(spark, f"{root}/_ready"):
+            for name in self.CORE:
+                getattr(self, name).write.mode("overwrite").parquet(f"{root}/{name}")
+            spark.createDataFrame([(key,)], "key string").write.mode("overwrite").parquet(f"{root}/_ready")
+        for name in self.CORE:
+            self.__dict__[name] = spark.read.parquet(f"{root}/{name}")
+        self.__dict__.pop("cut", None)
+        return self
+
     @cached_property
     def cut(self):
         """Latest lead creation instant of the whole dataset, as a scalar column."""

@@ -120,11 +120,15 @@ def load_dataset(spark: SparkSession, folder: str, dataset_id: str, store: Datas
     counts = []
     refused = []
     for n in names:
-        df = read_table(spark, folder, n)
+        actual = read_table(spark, folder, n, declared=False).columns
         expected = store.stored_columns("raw", n)
-        if expected is not None and expected != df.columns:
+        if expected is not None and expected != actual:
+            refused.append(n)
+            continue
+        if n in RAW_SCHEMAS and actual != RAW_SCHEMAS[n].fieldNames():
             refused.append(n)
             continue
+        df = read_table(spark, folder, n)
         store.write(df, "raw", n, dataset_id)
         counts.append((n, store.read("raw", n, dataset_id).count()))
     if refused:
