@@ -86,7 +86,7 @@ class Settings:
         )
     )
     # largest dimension that may be broadcast to every task
-    broadcast_max_rows: int = 1_000_000
+    broadcast_max_rows: int = 100_000
     # guard for pivots whose columns come from the data
     max_pivot_columns: int = 500
 

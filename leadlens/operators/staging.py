@@ -20,6 +20,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def local_dimension(df: DataFrame, max_rows: int) -> DataFrame:
+    """A small dimension copied into a driver-local relation when it has at most `max_rows` rows.
+
+    The size is proven by fetching at most `max_rows + 1` rows; a larger table is returned as
+    it is and joins against it are planned like any other.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def dim_stages(funnel_stages: DataFrame, funnels: DataFrame) -> DataFrame:
     """Stages of known funnels with funnel name, order and terminal flag."""
     return funnel_stages.join(F.broadcast(funnels.select("funnel_id", F.col("name").alias("funnel"))), "funnel_id").select(

@@ -27,7 +27,7 @@ def _model(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> FunnelM
 
 def _core(spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> FunnelModel:
     """A model whose mart, stays, tool calls and appointments come from the fingerprinted store."""
-    return _model(spark, folder, cfg).use_stored_core(folder)
+    return _model(spark, folder, cfg).use_stored_core()
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,21 +27,39 @@ from leadlens.sources.storage import checkpoint_dir, list_files, materialize, pa
 class FunnelModel:
     """Dimensions and facts of one extract, derived lazily from its raw tables."""
 
+    STORE_VERSION = "1"
+
     def __init__(
         self,
         raw: RawTables,
         cfg: Settings = DEFAULT,
         kept_keys: list[str] | None = None,
         filler_fields: list[str] | None = None,
+        folder: str | None = None,
     ):
         self.raw = raw
         self.cfg = cfg
         self._kept_keys = kept_keys
         self._filler_fields = filler_fields
+        self.folder = folder
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, cfg: Settings = DEFAULT) -> FunnelModel:
-        return cls(RawTables.read(spark, folder), cfg)
+        return cls(RawTables.read(spark, folder), cfg, folder=folder)
+
+    @cached_property
+    def store_root(self) -> str | None:
+        """Folder of stored results for exactly these raw files and settings, if read from a folder.
+
+        The key hashes every raw file's path, length and modification time with the settings,
+        so a changed extract never reuses results of an earlier one.
+        """
+        if self.folder is None:
+            return None
+        spark = self.spark
+        listing = [f for name in self.raw.names() for f in list_files(spark, table_path(self.folder, name))]
+        key = hashlib.sha1(repr((self.STORE_VERSION, repr(self.cfg), listing)).encode()).hexdigest()
+        return f"{checkpoint_dir(spark).rstrip('/')}/leadlens_core/{key}"
 
     @property
     def spark(self) -> SparkSession:
@@ -56,7 +75,15 @@ class FunnelModel:
     def _lists(self) -> tuple[list[str], list[str]]:
         if self._kept_keys is not None and self._filler_fields is not None:
             return list(self._kept_keys), list(self._filler_fields)
-        kept, filler = profiling.lookup_lists(self.profile_lookup)
+        root = self.store_root
+        if root is not None and path_exists(self.spark, f"{root}/profile_lookup/_SUCCESS"):
+            kept, filler = profiling.lookup_lists(self.spark.read.parquet(f"{root}/profile_lookup"))
+        else:
+            lookup = self.profile_lookup
+            if root is not None:
+                lookup.write.mode("overwrite").parquet(f"{root}/profile_lookup")
+                lookup = self.spark.read.parquet(f"{root}/profile_lookup")
+            kept, filler = profiling.lookup_lists(lookup)
         return (
             list(self._kept_keys) if self._kept_keys is not None else kept,
             list(self._filler_fields) if self._filler_fields is not None else filler,
@@ -72,27 +99,43 @@ class FunnelModel:
 
     # ---- dimensions ----------------------------------------------------------------------
 
+    def _fixed(self, name: str) -> DataFrame:
+        """A fixed-size dimension as a driver-local relation, after checking its size.
+
+        Joins against a local relation broadcast without launching a job per use, which
+        matters when one plan joins the same dimension dozens of times. A dimension that
+        turns out larger than the bound stays a distributed scan.
+        """
+        return staging.local_dimension(self.raw[name], self.cfg.broadcast_max_rows)
+
     @cached_property
     def dim_stages(self) -> DataFrame:
-        return staging.dim_stages(self.raw["funnel_stages"], self.raw["funnels"])
+        return staging.local_dimension(
+            staging.dim_stages(self._fixed("funnel_stages"), self._fixed("funnels")), self.cfg.broadcast_max_rows
+        )
 
     @cached_property
     def dim_team(self) -> DataFrame:
-        return staging.dim_team(self.raw["team_members"])
+        return staging.dim_team(self._fixed("team_members"))
 
     @cached_property
     def dim_ads(self) -> DataFrame:
-        return staging.dim_ads(self.raw["ad_catalog"])
+        return staging.dim_ads(self._fixed("ad_catalog"))
+
+    @cached_property
+    def funnels(self) -> DataFrame:
+        return self._fixed("funnels")
 
     # ---- staging -----------------------------------------------------------------------
 
     @cached_property
     def clean_messages(self) -> DataFrame:
-        return staging.clean_messages(self.raw["messages"])
+        # read by message counts, the modal channel and hand-off answers: computed once
+        return staging.clean_messages(self.raw["messages"]).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def fct_tool_calls(self) -> DataFrame:
-        return staging.fct_tool_calls(self.raw["tool_calls"])
+        return staging.fct_tool_calls(self.raw["tool_calls"]).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def fct_appointments(self) -> DataFrame:
@@ -114,7 +157,7 @@ class FunnelModel:
 
     @cached_property
     def transitions_all(self) -> DataFrame:
-        return timeline.transitions(self.moves_source, self.dim_stages)
+        return timeline.transitions(self.moves_source, self.dim_stages).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def fct_transitions(self) -> DataFrame:
@@ -122,7 +165,9 @@ class FunnelModel:
 
     @cached_property
     def stays_all(self) -> DataFrame:
-        return timeline.stays(self.raw["contacts"], self.dim_stages, self.raw["funnels"], self.transitions_all)
+        return timeline.stays(self.raw["contacts"], self.dim_stages, self.funnels, self.transitions_all).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
 
     @cached_property
     def fct_stays(self) -> DataFrame:
@@ -148,7 +193,7 @@ class FunnelModel:
 
     @cached_property
     def cascade(self) -> DataFrame:
-        return attr.attribution_cascade(self.raw["messages"], self.kept_keys, self.cfg)
+        return attr.attribution_cascade(self.raw["messages"], self.kept_keys, self.cfg).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def fct_touchpoints(self) -> DataFrame:
@@ -217,22 +262,21 @@ class FunnelModel:
 
     CORE = ("fct_leads", "stays_all", "fct_tool_calls", "fct_appointments")
 
-    def use_stored_core(self, folder: str, version: str = "1") -> FunnelModel:
-        """Read the mart and its finer facts from a store keyed by the raw files' fingerprint.
+    def use_stored_core(self) -> FunnelModel:
+        """Read the mart and its finer facts from the store of this extract, building them once.
 
-        The key hashes every raw file's path, length and modification time together with the
-        settings, so a changed extract never reuses stale facts. When the store is missing,
-        the facts are built once, written to the shared checkpoint folder and read back; later
-        jobs over the same extract scan the stored rows instead of rebuilding the model.
+        When the store is missing, the facts are built, written to the shared checkpoint
+        folder and read back; later jobs over the same extract scan the stored rows instead
+        of rebuilding the model. Without a source folder the facts are checkpointed instead.
         """
+        root = self.store_root
+        if root is None:
+            return self.materialize_core()
         spark = self.spark
-        listing = [f for name in self.raw.names() for f in list_files(spark, table_path(folder, name))]
-        key = hashlib.sha1(repr((version, repr(self.cfg), listing)).encode()).hexdigest()
-        root = f"{checkpoint_dir(spark).rstrip('/')}/leadlens_core/{key}"
         if not path_exists(spark, f"{root}/_ready"):
             for name in self.CORE:
                 getattr(self, name).write.mode("overwrite").parquet(f"{root}/{name}")
-            spark.createDataFrame([(key,)], "key string").write.mode("overwrite").parquet(f"{root}/_ready")
+            spark.createDataFrame([(root,)], "root string").write.mode("overwrite").parquet(f"{root}/_ready")
         for name in self.CORE:
             self.__dict__[name] = spark.read.parquet(f"{root}/{name}")
         self.__dict__.pop("cut", None)
