@@ -366,16 +366,21 @@ def rule_a_filler(
     cfg: Settings = DEFAULT,
     json_cols: set[tuple[str, str]] | None = None,
     only: Mapping[str, tuple[list[str] | None, list[str] | None]] | None = None,
+    disc: dict[str, list[str]] | None = None,
+    constant: set[str] | None = None,
 ) -> DataFrame:
     """Asymmetric filler: degenerate partitions of a text column under a discriminator.
 
     `only` optionally restricts a table to given columns and groupers (still subject to the
     rule's own conditions), which is how the model reads back a single target cheaply.
+    `disc` and `constant` take discriminators and constant columns already computed.
     """
     spark = _spark(tables)
     jc = json_cols if json_cols is not None else json_columns(tables, cfg)
-    disc = _discriminator_map(profile_discriminators(tables, cfg, jc))
-    constant = {r.target for r in rule_a_global(tables, cfg, jc).select("target").collect()}
+    if disc is None:
+        disc = _discriminator_map(profile_discriminators(tables, cfg, jc))
+    if constant is None:
+        constant = {r.target for r in rule_a_global(tables, cfg, jc).select("target").collect()}
     frames = []
     for t, df in tables.items():
         cols = [c for c in string_columns(df) if (t, c) not in jc and f"{t}.{c}" not in constant]
@@ -421,10 +426,13 @@ def profile_keys(tables: Mapping[str, DataFrame], cfg: Settings = DEFAULT) -> Da
     return out.where(F.col("ratio") >= F.lit(cfg.key_ratio))
 
 
-def profile_fk_inference(tables: Mapping[str, DataFrame], cfg: Settings = DEFAULT) -> DataFrame:
+def profile_fk_inference(
+    tables: Mapping[str, DataFrame], cfg: Settings = DEFAULT, keys: set[str] | None = None
+) -> DataFrame:
     """Undeclared foreign keys: child values all inside a parent key covering >= half of it."""
     spark = _spark(tables)
-    keys = {r.target for r in profile_keys(tables, cfg).collect()}
+    if keys is None:
+        keys = {r.target for r in profile_keys(tables, cfg).collect()}
     stats = multi_distinct({t: df.select(*integer_columns(df)) for t, df in tables.items() if integer_columns(df)})
     distinct = {f"{r.table_name}.{r.column_name}": r.n_distinct for r in stats.collect()}
     parents = sorted(k for k in keys)
@@ -470,13 +478,15 @@ def rule_b_eta2(
     tables: Mapping[str, DataFrame],
     cfg: Settings = DEFAULT,
     json_cols: set[tuple[str, str]] | None = None,
+    disc: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Eta² of every numeric metric against every discriminator of its table."""
     spark = _spark(tables)
     jc = json_cols if json_cols is not None else json_columns(tables, cfg)
-    disc = _discriminator_map(profile_discriminators(tables, cfg, jc))
-    identifiers = {r.target for r in profile_keys(tables, cfg).collect()}
-    identifiers |= {r.child for r in profile_fk_inference(tables, cfg).collect()}
+    if disc is None:
+        disc = _discriminator_map(profile_discriminators(tables, cfg, jc))
+    keys = {r.target for r in profile_keys(tables, cfg).collect()}
+    identifiers = keys | {r.child for r in profile_fk_inference(tables, cfg, keys).collect()}
     frames = []
     for t, df in tables.items():
         metrics = [c for c in numeric_columns(df) if f"{t}.{c}" not in identifiers]
@@ -562,9 +572,13 @@ REPORT_SCHEMA = "rule string, target string, partition string, metric double, ve
 def profile_report(tables: Mapping[str, DataFrame], cfg: Settings = DEFAULT) -> DataFrame:
     """All findings of rules A, B and C over every table, in a stable order."""
     jc = json_columns(tables, cfg)
-    a_global = rule_a_global(tables, cfg, jc).withColumn("rule", F.lit("A"))
-    a_filler = rule_a_filler(tables, cfg, jc).withColumn("rule", F.lit("A"))
-    b = rule_b_eta2(tables, cfg, jc).withColumn("rule", F.lit("B"))
+    disc = _discriminator_map(profile_discriminators(tables, cfg, jc))
+    constant_rows = rule_a_global(tables, cfg, jc).collect()
+    constant = {r.target for r in constant_rows}
+    spark = _spark(tables)
+    a_global = spark.createDataFrame(constant_rows, FINDING_SCHEMA).withColumn("rule", F.lit("A"))
+    a_filler = rule_a_filler(tables, cfg, jc, disc=disc, constant=constant).withColumn("rule", F.lit("A"))
+    b = rule_b_eta2(tables, cfg, jc, disc=disc).withColumn("rule", F.lit("B"))
     keys = rule_c_json_keys(tables, cfg, jc)
     noise = F.col("share") < F.lit(cfg.json_key_share)
     c = keys.groupBy("target").agg(

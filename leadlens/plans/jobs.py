@@ -578,3 +578,33 @@ def filter_matrix(spark: SparkSession, folder: str) -> DataFrame:
     seller = m.fct_leads.where("seller_id IS NOT NULL").agg({"seller_id": "min"}).first()[0]
     appts = materialize(m.fct_appointments)
     return diff.filter_matrix(spark, m.fct_leads, m.stays_all, m.fct_tool_calls, m.dim_team, appts, diff.filter_cases(seller))
+
+
+def kpi_panel_sql(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    """The panel computed by the SQL formulation of the sections, in the panel's long form."""
+    m = _core(spark, folder)
+    return diff.sql_panel(spark, m.fct_leads, m.stays_all, m.fct_tool_calls, m.dim_team, m.fct_appointments, filters)
+
+
+def result_diff(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:
+    """Full outer diff of the DataFrame panel against the SQL panel for one filter."""
+    m = _core(spark, folder)
+    left = kpis.kpi_panel(kpis.panel_sections(m.fct_leads, m.stays_all, m.fct_tool_calls, m.dim_team, filters, m.cfg))
+    right = diff.sql_panel(spark, m.fct_leads, m.stays_all, m.fct_tool_calls, m.dim_team, m.fct_appointments, filters)
+    return diff.result_diff(left, right)
+
+
+def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw table of the folder with its row count and column list, read in one job."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    raw = _raw(spark, folder)
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.col("rows").cast("long"), F.lit(",".join(df.columns)).alias("columns")
+        )
+        for name, df in raw.tables.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
