@@ -9,11 +9,12 @@ Touches are never used to count leads: that is the job of the one-row-per-lead m
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT, Settings
 from leadlens.functions.jsonx import is_json_object, keep_members
+from leadlens.functions.ranking import bucketed_row_number
 from leadlens.functions.ratios import rate
 from leadlens.functions.times import parse_instant
 
@@ -75,14 +76,13 @@ def attribution_cascade(messages: DataFrame, kept_keys: list[str], cfg: Settings
 def touchpoints(cascade: DataFrame, ads: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Numbered touches with first/last flags, channel (default outbound) and ad campaign."""
     order = [F.col("occurred_at").asc_nulls_last(), F.col("id").asc()]
-    w = Window.partitionBy("contact_id").orderBy(*order)
-    whole = Window.partitionBy("contact_id")
-    numbered = cascade.select(
+    ranked = bucketed_row_number(cascade, "contact_id", "occurred_at", order, "touch_number", total="_n")
+    numbered = ranked.select(
         "contact_id",
         "id",
         "occurred_at",
-        F.row_number().over(w).alias("touch_number"),
-        F.count(F.lit(1)).over(whole).alias("_n"),
+        "touch_number",
+        "_n",
         F.coalesce(F.col("channel"), F.lit(cfg.fallback_channel)).alias("channel"),
         F.col("detail").alias("source_detail"),
         "ad_id",

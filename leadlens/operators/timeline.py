@@ -9,10 +9,11 @@ data cut-off, the latest move of the dataset.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT, Settings
+from leadlens.functions.ranking import bucketed_row_number
 from leadlens.functions.times import elapsed_days, parse_instant
 
 TRANSITION_COLUMNS = [
@@ -89,8 +90,8 @@ def transitions(changes: DataFrame, stages: DataFrame) -> DataFrame:
         .join(to_st, "to_id")
         .join(from_st, "from_id", "left")
     )
-    w = Window.partitionBy("contact_id").orderBy(*_move_order())
-    return moves.select(
+    numbered = bucketed_row_number(moves, "contact_id", "occurred_at", _move_order(), "move_number")
+    return numbered.select(
         "contact_id",
         "from_stage",
         "to_stage",
@@ -99,7 +100,7 @@ def transitions(changes: DataFrame, stages: DataFrame) -> DataFrame:
         "reaches_terminal",
         "author_kind",
         "occurred_at",
-        F.row_number().over(w).alias("move_number"),
+        "move_number",
         (F.col("to_order") - F.col("from_order")).alias("jump"),
         "to_id",
     )
@@ -127,15 +128,20 @@ def stays(contacts: DataFrame, stages: DataFrame, funnels: DataFrame, moves: Dat
     ).select("funnel_id", F.col("name").alias("stage"), F.col("_s.stage_order").alias("stage_order"), F.col("_s.is_terminal").alias("is_terminal"))
 
     lead_moves = moves.join(leads.select("contact_id"), "contact_id", "left_semi")
-    nxt = Window.partitionBy("contact_id").orderBy("move_number")
+    # the next move closes a stay: an equi-join on (lead, number + 1) spreads even a lead
+    # with very many moves over all tasks, where a window would keep it in one
+    following = lead_moves.select(
+        "contact_id",
+        (F.col("move_number") - 1).alias("stay_number"),
+        F.col("occurred_at").alias("left_at"),
+        F.col("to_stage").alias("left_to"),
+    )
     later = lead_moves.select(
         "contact_id",
         F.col("move_number").alias("stay_number"),
         F.col("to_stage").alias("stage"),
         F.col("occurred_at").alias("entered_at"),
-        F.lead("occurred_at").over(nxt).alias("left_at"),
-        F.lead("to_stage").over(nxt).alias("left_to"),
-    )
+    ).join(following, ["contact_id", "stay_number"], "left")
     first_move = lead_moves.where(F.col("move_number") == 1).select(
         "contact_id",
         F.col("from_stage").alias("_first_from"),

@@ -51,3 +51,21 @@ def test_exact_percentile_matches_numpy(spark, fraction):
         assert got[g] == pytest.approx(float(np.quantile(xs, fraction)), abs=1e-9)
     median_tie = exact_percentile(df.where("g = 9"), [], "v", 0.5, "p").select(round_half_away(F.col("p"), 1)).first()[0]
     assert median_tie == 12.3
+
+
+def test_bucketed_numbers_equal_a_single_window(spark):
+    from pyspark.sql import Window
+
+    from leadlens.functions.ranking import bucketed_row_number
+
+    # one hot key with most rows, spread over many hours, plus null instants and ties
+    rows = [(1, i, 1_700_000_000 + (i // 3) * 1800) for i in range(3000)]
+    rows += [(2, i, 1_700_000_000 + i) for i in range(5)] + [(2, 99, None), (1, 5000, None)]
+    df = spark.createDataFrame(rows, "k long, id long, s long").withColumn("ts", F.col("s").cast("timestamp"))
+    order = [F.col("ts").asc_nulls_last(), F.col("id").asc()]
+    got = bucketed_row_number(df, "k", "ts", order, "n", total="t")
+    expected = df.withColumn("e", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    joined = got.join(expected, ["k", "id"])
+    assert joined.where(F.col("n") != F.col("e")).count() == 0
+    assert got.count() == len(rows)
+    assert {r.k: r.t for r in got.select("k", "t").distinct().collect()} == {1: 3001, 2: 6}
