@@ -31,8 +31,24 @@ def bucketed_row_number(
     Rows with a null time sort last, as `asc_nulls_last` does. When `total` is given, it
     receives the number of rows of the key.
     """
-    bucket = F.coalesce(F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)), F.lit(_LAST))
-    with_bucket = df.withColumn("_tb", bucket)
+    bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000))
+    return ranged_row_number(df, key, bucket, order, out, total)
+
+
+def ranged_row_number(
+    df: DataFrame,
+    key: str,
+    bucket: Column,
+    order: Sequence[Column],
+    out: str,
+    total: str | None = None,
+) -> DataFrame:
+    """Row numbers per `key` in `order`, computed inside buckets that follow that order.
+
+    `bucket` must be non-decreasing along `order` (for example a coarse floor of the first
+    ordering column); null buckets sort last.
+    """
+    with_bucket = df.withColumn("_tb", F.coalesce(bucket, F.lit(_LAST)))
     local = Window.partitionBy(key, "_tb").orderBy(*order)
     numbered = with_bucket.withColumn("_local", F.row_number().over(local))
     counts = with_bucket.groupBy(key, "_tb").agg(F.count(F.lit(1)).alias("_n"))

@@ -9,11 +9,12 @@ deleting a lead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT, Settings
 from leadlens.operators.kpis import in_window, sla_bucket
+from leadlens.functions.ranking import ranged_row_number
 from leadlens.functions.times import local_date, local_month
 
 # Text columns of the lead export that are dictionary-encoded.
@@ -77,15 +78,19 @@ def lead_snapshot(
     )
 
 
-def dictionary_encode(leads: DataFrame, columns=ENCODED_COLUMNS) -> DataFrame:
+def dictionary_encode(leads: DataFrame, columns=ENCODED_COLUMNS, id_range: int = 100_000) -> DataFrame:
     """Codes 0, 1, 2, … per column in order of the smallest contact_id holding each value."""
     long = leads.select(
         "contact_id",
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])).alias("_e"),
     ).select("contact_id", "_e.column_name", "_e.value").where(F.col("value").isNotNull())
     first_seen = long.groupBy("column_name", "value").agg(F.min("contact_id").alias("_first"))
-    w = Window.partitionBy("column_name").orderBy("_first", "value")
-    return first_seen.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
+    # codes are a running number per column; ranges of first-seen ids split a column with
+    # very many values over many tasks
+    ranked = ranged_row_number(
+        first_seen, "column_name", F.floor(F.col("_first") / F.lit(id_range)), [F.col("_first"), F.col("value")], "_n"
+    )
+    return ranked.select("column_name", "value", (F.col("_n") - 1).cast("int").alias("code"))
 
 
 def encode_columns(leads: DataFrame, dictionary: DataFrame, columns=ENCODED_COLUMNS) -> DataFrame:
