@@ -35,16 +35,20 @@ class Filters:
     label: str = field(default="", compare=False)
 
     def predicate(self) -> Column:
-        """A Column that is true exactly for passing leads (nulls never pass a list)."""
+        """A filter condition true exactly for passing leads.
+
+        Used in a WHERE, a null comparison drops the row, so a null value never passes a list;
+        plain IN and range comparisons reach the Parquet scan as pushed filters.
+        """
         conds: list[Column] = [F.lit(True)]
         for name in ("channel", "funnel", "city", "tipo_vehiculo", "seller_id"):
             values = list(getattr(self, name))
             if values:
-                conds.append(F.coalesce(F.col(name).isin(values), F.lit(False)))
+                conds.append(F.col(name).isin(values))
         if self.month_from is not None:
-            conds.append(F.coalesce(F.col("month") >= F.lit(self.month_from), F.lit(False)))
+            conds.append(F.col("month") >= F.lit(self.month_from))
         if self.month_to is not None:
-            conds.append(F.coalesce(F.col("month") <= F.lit(self.month_to), F.lit(False)))
+            conds.append(F.col("month") <= F.lit(self.month_to))
         return reduce(lambda a, b: a & b, conds)
 
 
