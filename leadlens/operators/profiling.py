@@ -171,28 +171,42 @@ def approx_distinct_profile(tables: Mapping[str, DataFrame], exact_below_rows: i
 
 
 def json_column_detect(tables: Mapping[str, DataFrame], cfg: Settings = DEFAULT) -> DataFrame:
-    """Per text column: non-null values, values parsing as a JSON object/array, is_json."""
+    """Per text column: non-null values, values parsing as a JSON object/array, is_json.
+
+    One aggregate per table counts every text column at once; only values starting with a
+    brace or bracket are parsed.
+    """
     spark = _spark(tables)
     frames = []
     for t, df in tables.items():
         cols = string_columns(df)
         if not cols:
             continue
-        looks = F.substring(F.ltrim(F.col("value")), 1, 1).isin("{", "[")
-        parsed = F.when(looks, is_json_container(F.col("value"))).otherwise(F.lit(False))
-        long = unpivot_text(df, cols)
-        counts = long.groupBy("column_name").agg(
-            F.count("value").alias("non_null"),
-            F.count(F.when(F.col("value").isNotNull() & parsed, F.lit(1))).alias("parsed"),
+
+        def parsed(c: str):
+            v = F.col(c)
+            looks = F.substring(F.ltrim(v), 1, 1).isin("{", "[")
+            return F.when(looks & is_json_container(v), F.lit(1))
+
+        agg = df.agg(
+            *[F.count(F.col(c)).alias(f"n_{i}") for i, c in enumerate(cols)],
+            *[F.count(parsed(c)).alias(f"p_{i}") for i, c in enumerate(cols)],
         )
-        names = spark.createDataFrame([(c,) for c in cols], "column_name string")
         frames.append(
-            names.join(counts, "column_name", "left").select(
-                F.lit(t).alias("table_name"),
-                "column_name",
-                F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
-                F.coalesce("parsed", F.lit(0)).cast("long").alias("parsed"),
-            )
+            agg.select(
+                F.explode(
+                    F.array(
+                        *[
+                            F.struct(
+                                F.lit(c).alias("column_name"),
+                                F.col(f"n_{i}").cast("long").alias("non_null"),
+                                F.col(f"p_{i}").cast("long").alias("parsed"),
+                            )
+                            for i, c in enumerate(cols)
+                        ]
+                    )
+                ).alias("_c")
+            ).select(F.lit(t).alias("table_name"), "_c.column_name", "_c.non_null", "_c.parsed")
         )
     out = _union(frames, spark, "table_name string, column_name string, non_null bigint, parsed bigint")
     return out.withColumn(
