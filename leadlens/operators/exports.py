@@ -57,10 +57,13 @@ def lead_snapshot(
     ).select("contact_id", "current_stage_order")
     bucket, _ = sla_bucket()
     empty_calls = F.create_map().cast("map<string,bigint>")
+    # the open stay is read from all stays, also when its stage has no known order
+    open_stay = stays.where("is_current").groupBy("contact_id").agg(F.max("days").alias("current_stay_days"))
     out = (
         leads.join(sold, "contact_id", "left")
         .join(order, "contact_id", "left")
-        .join(stage_days, "contact_id", "left")
+        .join(stage_days.drop("current_stay_days"), "contact_id", "left")
+        .join(open_stay, "contact_id", "left")
         .join(tool_maps, "contact_id", "left")
     )
     return out.select(
