@@ -111,3 +111,25 @@ def test_stream_daily_messages_counts_every_id_once(spark):
     assert ids.exceptAll(accepted.unionByName(dropped).distinct()).count() == 0
     assert sum(r.messages for r in out) == accepted.count()
     assert dropped.count() > 0
+
+
+def test_streams_resume_when_more_files_arrive(spark):
+    src = folder("sf0.001")
+    split = _split_messages(src, 4)
+    arriving = tempfile.mkdtemp(prefix="stream-arrive-", dir="/tmp")
+    files = sorted(n for n in os.listdir(split) if n.startswith("messages-"))
+    for name in os.listdir(split):
+        if not name.startswith("messages-") or name in files[:2]:
+            shutil.copy(os.path.join(split, name), arriving)
+    store = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    m = FunnelModel.from_folder(spark, src)
+    streaming.stream_touchpoints(spark, arriving, store, m.kept_keys, m.dim_ads, m.cfg, max_files=1)
+    partial = streaming.stored_touchpoints(spark, store).count()
+    for name in files[2:]:
+        shutil.copy(os.path.join(split, name), arriving)
+    streaming.stream_touchpoints(spark, arriving, store, m.kept_keys, m.dim_ads, m.cfg, max_files=1)
+    got = streaming.stored_touchpoints(spark, store)
+    expected = attr.touchpoints(attr.attribution_cascade(m.raw["messages"], m.kept_keys), m.dim_ads)
+    assert partial < expected.count()
+    assert got.count() == expected.count()
+    assert got.select(*expected.columns).exceptAll(expected).count() == 0
