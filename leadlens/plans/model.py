@@ -21,7 +21,7 @@ from leadlens.operators import attribution as attr
 from leadlens.operators import leads as lead_ops
 from leadlens.operators import profiling, staging, timeline
 from leadlens.sources.raw import RawTables, table_path
-from leadlens.sources.storage import checkpoint_dir, list_files, materialize, path_exists
+from leadlens.sources.storage import configured_checkpoint_dir, list_files, materialize, path_exists
 
 
 class FunnelModel:
@@ -57,9 +57,12 @@ class FunnelModel:
         if self.folder is None:
             return None
         spark = self.spark
+        base = configured_checkpoint_dir(spark)
+        if base is None:
+            return None
         listing = [f for name in self.raw.names() for f in list_files(spark, table_path(self.folder, name))]
         key = hashlib.sha1(repr((self.STORE_VERSION, repr(self.cfg), listing)).encode()).hexdigest()
-        return f"{checkpoint_dir(spark).rstrip('/')}/leadlens_core/{key}"
+        return f"{base.rstrip('/')}/leadlens_core/{key}"
 
     @property
     def spark(self) -> SparkSession:

@@ -7,26 +7,42 @@ without that setting (a laptop test) must set it on the session first.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, registering it with the context when needed."""
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, registering the configured one with the context."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        return None
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; jobs that write durable outputs need one."""
+    found = configured_checkpoint_dir(spark)
+    if not found:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    return found
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute once and cut lineage with a reliable checkpoint (survives executor loss)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute once and cut lineage with a reliable checkpoint (survives executor loss).
+
+    Without a configured shared folder the rows are persisted instead: still computed once,
+    with lineage kept so lost blocks are recomputed.
+    """
+    if configured_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
