@@ -62,3 +62,19 @@ def test_bernoulli_sample_is_whole_when_small(spark):
     df = _tables(spark)["log"]
     s = profiling.bernoulli_sample(df, 7)
     assert s.count() == df.count() and s.select("scale").distinct().first()[0] == 1.0
+
+
+def test_approx_distinct_within_bounds(spark):
+    from leadlens.plans import jobs
+
+    from .conftest import folder
+
+    f = folder("sf0.01")
+    approx = {(r.table_name, r.column_name): r for r in jobs.approx_distinct_profile(spark, f).collect()}
+    exact = {(r.table_name, r.column_name): r.n_distinct for r in jobs.multi_distinct(spark, f).collect()}
+    assert set(approx) == set(exact)
+    for k, v in exact.items():
+        if v < 100:
+            assert approx[k].approx_distinct == v
+        else:
+            assert abs(approx[k].approx_distinct - v) <= 0.05 * v
