@@ -119,3 +119,16 @@ def test_edge_matches_sql(spark, edge_folder, name):
     _, expected = duck_rows(duck(edge_folder), f"SELECT {cols} FROM ({ORACLE_SQL[name]})")
     got = spark_rows(df, shared)
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_quarantine_reasons(spark, edge_folder):
+    q = {(r.table_name, r.rule, r.row_ref) for r in jobs.quarantine_bad_rows(spark, edge_folder).collect()}
+    # the truncated payload and the array payload are not JSON objects
+    assert ("messages", "bad_json", "1003") in q and ("messages", "bad_json", "1006") in q
+    # a move to a stage id that does not exist
+    assert ("stage_changes", "unknown_stage", "5|2025-04-21 09:00:00-04:00") in q
+    # too few rows here for profiling to call the note field filler, so its placeholder is
+    # an unknown stage like any other value that names no stage
+    assert ("stage_changes", "unknown_stage", "1|2025-03-05 13:00:00-03:00") in q
+    counts = {(r.table_name, r.rule): r.rows for r in jobs.contracts.quarantine_counts(jobs.quarantine_bad_rows(spark, edge_folder)).collect()}
+    assert counts[("messages", "bad_json")] == 2
