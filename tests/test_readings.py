@@ -55,3 +55,35 @@ def test_sellers_total_recomputes_rates(spark):
     )
     total = [r for r in readings.sellers_with_total(rows).collect() if r.name == "Total"][0]
     assert total.leads == 40 and total.raw_rate == 25.0 and total.paid_rate == 10.0 and total.unanswered_rate == 30.0
+
+
+def test_per_seller_paths_equal_single_filter_runs(spark):
+    from leadlens.operators.kpis import Filters
+    from leadlens.plans import jobs
+
+    from .conftest import folder
+
+    f = folder("sf0.001")
+    by_seller = jobs.funnel_dropoff_by_seller(spark, f).collect()
+    sellers = sorted({r.seller_id for r in by_seller})[:3]
+    for s in sellers:
+        alone = sorted((r.step, r.label, r.value, r.lost) for r in jobs.funnel_dropoff(spark, f, Filters(seller_id=(s,))).collect())
+        together = sorted((r.step, r.label, r.value, r.lost) for r in by_seller if r.seller_id == s)
+        assert alone == together
+
+
+def test_period_over_period_from_its_sections(spark):
+    from leadlens.plans import jobs
+
+    from .conftest import folder
+
+    f = folder("sf0.01")
+    pop = {r.measure: r for r in jobs.period_over_period(spark, f).collect()}
+    cohorts = sorted(jobs.kpi_cohorts(spark, f).collect(), key=lambda r: r.month)
+    cutoff_month = jobs.kpi_context(spark, f).first().cutoff.strftime("%Y-%m")
+    measurable = [r for r in cohorts if r.measurable and r.window_rate is not None][-2:]
+    assert (pop["conversion"].month_from, pop["conversion"].month_to) == (measurable[0].month, measurable[1].month)
+    complete = [r for r in cohorts if r.month != cutoff_month][-2:]
+    sales = {r.month: r.sales for r in jobs.kpi_sales_by_month(spark, f).collect()}
+    assert pop["leads"].value_to == complete[1].leads
+    assert pop["sales"].value_from == sales.get(complete[0].month, 0)
