@@ -87,3 +87,23 @@ def test_period_over_period_from_its_sections(spark):
     sales = {r.month: r.sales for r in jobs.kpi_sales_by_month(spark, f).collect()}
     assert pop["leads"].value_to == complete[1].leads
     assert pop["sales"].value_from == sales.get(complete[0].month, 0)
+
+
+def test_portfolio_risks_and_findings_agree_with_sections(spark):
+    from leadlens.plans import jobs
+
+    from .conftest import folder
+
+    f = folder("sf0.01")
+    summary = jobs.kpi_summary(spark, f).first()
+    stalled = jobs.kpi_stalled(spark, f).collect()
+    stale = sum(r.d90_plus for r in stalled)
+    live = jobs.live_portfolio(spark, f).first()
+    assert (live.open, live.stalled_90, live.live) == (summary.open, stale, summary.open - stale)
+    risks = {r.risk: r for r in jobs.risk_rules(spark, f).collect()}
+    assert risks["handoff"].value == summary.unanswered_handoffs
+    assert risks["stale"].share == pytest.approx(100.0 * stale / summary.open)
+    findings = {(r.finding, r.metric): r for r in jobs.finding_rules(spark, f).collect()}
+    worst_stage = max(stalled, key=lambda r: (r.d90_plus, -(r.stage_order or 0)))
+    assert findings[("portfolio", "stale")].num == stale
+    assert findings[("portfolio", "worst_stage_stale")].num == worst_stage.d90_plus
