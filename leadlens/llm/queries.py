@@ -6,15 +6,43 @@ or folders. The operators themselves take any DataFrame and more parameters.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.llm.near_copies import near_copies
+from leadlens.llm.packing import pack_documents
+from leadlens.llm.repeats import remove_repeats
+from leadlens.llm.tables import new_folder
+from leadlens.llm.token_files import read_tokens, write_tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to entropy-coded files and digest what they hold."""
+    path = new_folder(spark, "tokens")
+    write_tokens(_table(spark, folder, "documents"), path, _tokenizer("word_bpe_49k.json"), end_id=2)
+    return read_tokens(spark, path, digest=True)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0)
+
+
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_copies(_table(spark, folder, "documents"), shingle_words=3, similarity_percent=85)
+
+
+def repeat_free_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the words of any 35-word passage that occurs more than once."""
+    return remove_repeats(_table(spark, folder, "documents"), window=35, digest=True)
