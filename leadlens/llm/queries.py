@@ -7,14 +7,22 @@ or folders. The operators themselves take any DataFrame and more parameters.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadlens.llm.mixing import mix_sources, tempered_weights
 from leadlens.llm.near_copies import near_copies
+from leadlens.llm.near_vectors import near_vectors
 from leadlens.llm.packing import pack_documents
+from leadlens.llm.pseudonyms import pseudonymise
+from leadlens.llm.quality import fit_quality, score_quality
 from leadlens.llm.repeats import remove_repeats
 from leadlens.llm.tables import new_folder
 from leadlens.llm.token_files import read_tokens, write_tokens
+from leadlens.llm.toxicity import fit_toxicity, score_toxicity
+from leadlens.llm.vector_search import largest_products
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +54,53 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_free_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the words of any 35-word passage that occurs more than once."""
     return remove_repeats(_table(spark, folder, "documents"), window=35, digest=True)
+
+
+def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being good text, learnt from heuristics alone."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_quality(documents, fit_quality(documents))
+    return scored.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("accepted"))
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The secret in `spark.leadlens.pseudonymKey`, or a new one for this run."""
+    named = spark.conf.get("spark.leadlens.pseudonymKey", None)
+    return named.encode()[:64] if named else secrets.token_bytes(32)
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their personal values replaced by others of the same format."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonymise(documents, pseudonym_key(spark))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with one label and a cosine of at least 0.93."""
+    return near_vectors(_table(spark, folder, "embeddings"), least=0.93)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    return largest_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents repeated so that sources weigh as the square root of their size, shuffled."""
+    documents = _table(spark, folder, "documents")
+    return mix_sources(documents, tempered_weights(documents, 0.5), seed=1)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out from learning."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    scores = score_toxicity(documents, fit_toxicity(documents, labels))
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "passages",
+    )

@@ -79,10 +79,13 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """Find and hash the words of documents that lie one after another in `data`."""
+def words_of(data: np.ndarray, bounds: np.ndarray, blank: np.ndarray = BLANK, opening: int = 0) -> Words:
+    """Find and hash the words of documents that lie one after another in `data`.
+
+    `blank` tells which bytes part words. With `opening`, only so many first bytes are hashed.
+    """
     size = len(data)
-    solid = ~BLANK[data]
+    solid = ~blank[data]
     edge = np.zeros(size + 1, dtype=bool)
     edge[bounds] = True
     begins = solid.copy()
@@ -93,7 +96,8 @@ def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
     up, down = _power_tables(size + 1)
     total = np.zeros(size + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:size], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    to = np.minimum(ends, starts + opening) if opening else ends
+    hashes = mix((total[to] - total[starts]) * down[starts] + (to - starts).astype(np.uint64))
     return Words(starts, ends, hashes, np.searchsorted(starts, bounds))
 
 

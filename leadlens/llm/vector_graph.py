@@ -1,0 +1,119 @@
+"""A hierarchical navigable small-world graph over the vectors of one shard.
+
+Every vector is on the bottom layer, and each layer above holds a sixteenth of the one below.
+A vector is linked to near ones that aren't nearer to each other than to it, so that links lead
+in all directions. A search goes down the layers towards the query and keeps a beam of the
+best vectors found; many queries walk side by side as NumPy arrays.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+LINKS, SHRINK, CHOICE = 12, 16, 40
+#: Vectors of the beam that are expanded in one step.
+STEP = 4
+
+
+def _links(x: np.ndarray) -> np.ndarray:
+    """Up to 2 * LINKS neighbours of each vector, padded with -1."""
+    n = len(x)
+    if n == 1:
+        return np.full((1, 1), -1)
+    near = x @ x.T
+    np.fill_diagonal(near, -2)
+    width = min(CHOICE, n - 1)
+    choice = np.argpartition(-near, width - 1, axis=1)[:, :width]
+    rows = np.arange(n)[:, None]
+    choice = choice[rows, np.argsort(-near[rows, choice], axis=1)]
+    taken = np.full((n, LINKS), -1)
+    filled = np.zeros(n, int)
+    for k in range(width):
+        new = choice[:, k]
+        # not if a vector taken before is nearer to it than the centre is
+        hidden = ((near[new[:, None], taken] > near[np.arange(n), new][:, None]) & (taken >= 0)).any(axis=1)
+        add = np.flatnonzero(~hidden & (filled < LINKS))
+        taken[add, filled[add]] = new[add]
+        filled[add] += 1
+    for k in range(width):  # places left over go to the nearest of the others
+        add = np.flatnonzero((filled < LINKS) & (taken != choice[:, k, None]).all(axis=1))
+        taken[add, filled[add]] = choice[add, k]
+        filled[add] += 1
+    # links go both ways; of too many the nearest stay
+    a, k = np.nonzero(taken >= 0)
+    b = taken[a, k]
+    pairs = np.unique(np.concatenate([a * n + b, b * n + a]))
+    a, b = pairs // n, pairs % n
+    order = np.lexsort((-near[a, b], a))
+    a, b = a[order], b[order]
+    place = np.arange(len(a)) - np.searchsorted(a, a)
+    out = np.full((n, 2 * LINKS), -1)
+    keep = place < 2 * LINKS
+    out[a[keep], place[keep]] = b[keep]
+    return out
+
+
+class Graph:
+    """Searches unit vectors by inner product."""
+
+    def __init__(self, vectors: np.ndarray):
+        self.x = vectors.astype(np.float32)
+        order, self.layers = np.random.default_rng(0).permutation(len(vectors)), []
+        size = len(vectors)
+        while True:
+            members = np.sort(order[:size])
+            links = _links(self.x[members])
+            table = np.full((len(vectors), links.shape[1]), -1)
+            table[members] = np.where(links >= 0, members[links], -1)
+            self.layers.append(table)
+            if size <= SHRINK:
+                break
+            size = -(-size // SHRINK)
+        self.top = members
+
+    def _walk(self, queries: np.ndarray, links: np.ndarray, start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Beams of up to `width` vectors and their similarities, best first, padded with -1."""
+        n, rows = len(queries), np.arange(len(queries))[:, None]
+        seen = np.zeros((n, len(self.x) + 1), bool)  # the last column takes the padding
+        seen[:, -1] = True
+        near = lambda at: np.where(at >= 0, np.einsum("qd,qkd->qk", queries, self.x[at]), -2).astype(np.float32)
+        beam, score = start, near(start)
+        seen[rows, beam] = True
+        done = np.zeros(beam.shape, bool) | (beam < 0)
+        live = np.arange(n)
+        while len(live):
+            now, mine = score[live], live[:, None]
+            open_ = np.where(done[live], -3, now)
+            step = np.argsort(-open_, axis=1)[:, :STEP]
+            chosen = np.take_along_axis(open_, step, axis=1) > -2
+            go = chosen.any(axis=1)
+            live, step, chosen, mine = live[go], step[go], chosen[go], mine[go]
+            if not len(live):
+                break
+            done[mine, step] |= chosen
+            new = np.where(chosen[:, :, None], links[beam[mine, step]], -1).reshape(len(live), -1)
+            new = np.where(seen[mine, new], -1, new)
+            new.sort(axis=1)
+            new[:, 1:][new[:, 1:] == new[:, :-1]] = -1
+            seen[mine, new] = True
+            found = np.where(new >= 0, np.einsum("qd,qkd->qk", queries[live], self.x[new]), -2)
+            if beam.shape[1] < width + new.shape[1]:
+                grow = width + new.shape[1] - beam.shape[1]
+                beam = np.pad(beam, ((0, 0), (0, grow)), constant_values=-1)
+                score = np.pad(score, ((0, 0), (0, grow)), constant_values=-2)
+                done = np.pad(done, ((0, 0), (0, grow)), constant_values=True)
+            size = beam.shape[1] - new.shape[1]
+            beam[live, size:], score[live, size:], done[live, size:] = new, found, new < 0
+            order = np.argsort(-score[live], axis=1)
+            for table in (beam, score, done):
+                table[live] = np.take_along_axis(table[live], order, axis=1)
+            beam[live, width:], score[live, width:], done[live, width:] = -1, -2, True
+        return beam[:, :width], score[:, :width]
+
+    def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best vectors found for each query with a beam of the given width."""
+        queries = queries.astype(np.float32)
+        at = np.broadcast_to(self.top[np.argmax(queries @ self.x[self.top].T, axis=1)][:, None], (len(queries), 1)).copy()
+        for links in self.layers[:0:-1]:
+            at = self._walk(queries, links, at, 4)[0]
+        return self._walk(queries, self.layers[0], at, width)
