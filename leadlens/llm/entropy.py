@@ -122,6 +122,8 @@ def decode(block: Block, table: Table, slots: np.ndarray, stretches: range | Non
             symbol = slots[slot]
             x = table.frequencies[symbol] * (x >> SCALE_BITS) + slot - table.starts[symbol]
             low = np.flatnonzero(x < LOWEST)
+            if at + len(low) > len(words):
+                raise ValueError(f"stretch {k} of a block is damaged")
             x[low] = (x[low] << WORD_BITS) | words[at : at + len(low)]
             at += len(low)
             state[: b - a] = x
