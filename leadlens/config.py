@@ -85,10 +85,6 @@ class Settings:
             "horario_contacto",
         )
     )
-    # largest dimension that may be broadcast to every task
-    broadcast_max_rows: int = 100_000
-    # guard for pivots whose columns come from the data
-    max_pivot_columns: int = 500
 
 
 DEFAULT = Settings()

@@ -1,8 +1,8 @@
 """JSON helpers over text columns.
 
 A payload only has content when it parses as a JSON object; arrays, scalars and truncated
-text hold no keys. `json_object_keys` returns null for all of those, which makes it the
-validity test used throughout.
+text hold no keys, and neither does text with single quotes or anything after the object.
+`is_json_object` is the validity test used throughout.
 """
 
 from __future__ import annotations
@@ -11,19 +11,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _holds_one(col: Column, kind: str) -> Column:
+    """True when the text is exactly one JSON value of a kind.
+
+    The text is read as the only item of a list, so that nothing may follow the value.
+    """
+    items = F.from_json(F.concat(F.lit("["), col, F.lit("]")), f"array<{kind}>", _STRICT)
+    return F.coalesce((F.size(items) == 1) & F.get(items, F.lit(0)).isNotNull(), F.lit(False))
+
+
 def is_json_object(col: Column) -> Column:
-    return F.json_object_keys(col).isNotNull()
+    """True when the text is a valid JSON object; repeated keys are allowed."""
+    return _holds_one(col, "map<string,string>")
 
 
 def top_level_keys(col: Column) -> Column:
     """Distinct top-level keys of an object, null when the text is not an object."""
-    return F.array_distinct(F.json_object_keys(col))
+    return F.when(is_json_object(col), F.array_distinct(F.json_object_keys(col)))
 
 
 def is_json_container(col: Column) -> Column:
     """True when the text parses as a JSON object or array (surrounding blanks allowed)."""
-    shape = F.schema_of_variant(F.try_parse_json(F.trim(col)))
-    return F.coalesce(shape.rlike("^(OBJECT|ARRAY)"), F.lit(False)) | is_json_object(col)
+    return is_json_object(col) | _holds_one(col, "array<string>")
 
 
 def path_with_content(col: Column, path: str) -> Column:

@@ -16,13 +16,13 @@ _INSTANT_TEXT = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\s*(Z
 
 
 def is_instant_text(col: Column) -> Column:
-    """True when the text is a date-time carrying an offset or Z."""
-    return col.rlike(_INSTANT_TEXT)
+    """True when the text is a date-time that exists and carries an offset or Z."""
+    return F.coalesce(parse_instant(col).isNotNull(), F.lit(False))
 
 
 def parse_instant(col: Column) -> Column:
     """Read offset-carrying text as an instant; anything else gives null."""
-    return F.when(is_instant_text(col), F.try_to_timestamp(F.trim(col)))
+    return F.when(col.rlike(_INSTANT_TEXT), F.try_to_timestamp(F.trim(col)))
 
 
 def local_wall_clock(ts: Column, zone: str) -> Column:

@@ -87,7 +87,7 @@ def touchpoints(cascade: DataFrame, ads: DataFrame, cfg: Settings = DEFAULT) ->
         F.col("detail").alias("source_detail"),
         "ad_id",
     )
-    ad_dim = F.broadcast(ads.select("ad_id", F.col("campaign_name").alias("campaign"), "objective"))
+    ad_dim = ads.select("ad_id", F.col("campaign_name").alias("campaign"), "objective")
     return numbered.join(ad_dim, "ad_id", "left").select(
         "contact_id",
         "id",

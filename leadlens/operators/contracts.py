@@ -168,30 +168,32 @@ def _row_ref(table: str):
 
 
 def quarantine_bad_rows(tables: dict[str, DataFrame], filler_fields: list[str], cfg: Settings = DEFAULT) -> DataFrame:
-    """Rows the model cannot use, one per (table, distinct raw row, failed rule)."""
+    """Rows the model cannot use, one per (table, distinct raw row, failed rule).
+
+    Only the few rows that fail a rule are compared to leave out repeats.
+    """
     parts = []
 
     def emit(table: str, df: DataFrame, rule: str, bad, value) -> None:
         parts.append(
-            df.where(bad).select(
+            df.where(bad).distinct().select(
                 F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), _row_ref(table).alias("row_ref"), value.cast("string").alias("value")
             )
         )
 
-    distinct = {t: tables[t].distinct() for t in ROW_REF_COLUMNS}
     for t, cols in TIMESTAMP_COLUMNS.items():
         for c in cols:
-            emit(t, distinct[t], "bad_timestamp", F.col(c).isNotNull() & ~is_instant_text(F.col(c)), F.col(c))
+            emit(t, tables[t], "bad_timestamp", F.col(c).isNotNull() & ~is_instant_text(F.col(c)), F.col(c))
     for t, cols in JSON_COLUMNS.items():
         for c in cols:
-            emit(t, distinct[t], "bad_json", F.col(c).isNotNull() & ~is_json_object(F.col(c)), F.col(c))
-    changes = distinct["stage_changes"]
+            emit(t, tables[t], "bad_json", F.col(c).isNotNull() & ~is_json_object(F.col(c)), F.col(c))
+    changes = tables["stage_changes"]
     field = F.col(cfg.change_field_column)
     real = field.isNotNull() & (~field.isin(list(filler_fields)) if filler_fields else F.lit(True))
     stage_ids = tables["funnel_stages"].select(F.col("stage_id").alias("_sid")).distinct()
     moves = changes.where(real).withColumn("_sid", F.expr("try_cast(trim(new_value) AS BIGINT)"))
     parts.append(
-        moves.join(stage_ids, "_sid", "left_anti").select(
+        moves.join(stage_ids, "_sid", "left_anti").distinct().select(
             F.lit("stage_changes").alias("table_name"),
             F.lit("unknown_stage").alias("rule"),
             _row_ref("stage_changes").alias("row_ref"),
@@ -203,8 +205,8 @@ def quarantine_bad_rows(tables: dict[str, DataFrame], filler_fields: list[str],
     )
     for t, col in (("stage_changes", "entity_id"), ("messages", "contact_id"), ("tool_calls", "contact_id"),
                    ("appointments", "contact_id"), ("crm_sync", "contact_id")):
-        df = distinct[t]
-        orphan = df.join(contacts.select("_cid").distinct(), df[col] == F.col("_cid"), "left_anti")
+        df = tables[t]
+        orphan = df.join(contacts.select("_cid").distinct(), df[col] == F.col("_cid"), "left_anti").distinct()
         parts.append(
             orphan.select(
                 F.lit(t).alias("table_name"), F.lit("orphan_contact").alias("rule"), _row_ref(t).alias("row_ref"),
@@ -213,10 +215,10 @@ def quarantine_bad_rows(tables: dict[str, DataFrame], filler_fields: list[str],
         )
     dated = [
         ("stage_changes", moves.join(stage_ids, "_sid", "left_semi"), "entity_id", "created_at"),
-        ("messages", distinct["messages"], "contact_id", "sent_at"),
+        ("messages", tables["messages"], "contact_id", "sent_at"),
     ]
     for t, df, col, ts in dated:
-        early = df.join(contacts, df[col] == F.col("_cid")).where(parse_instant(F.col(ts)) < F.col("_created"))
+        early = df.join(contacts, df[col] == F.col("_cid")).where(parse_instant(F.col(ts)) < F.col("_created")).distinct()
         parts.append(
             early.select(
                 F.lit(t).alias("table_name"), F.lit("before_creation").alias("rule"), _row_ref(t).alias("row_ref"),

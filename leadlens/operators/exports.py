@@ -52,7 +52,7 @@ def lead_snapshot(
     )
     first_day = leads.agg(F.min(local_date(F.col("created_at"), cfg.zone))).scalar()
     order = contacts.select("contact_id", "current_stage_id").join(
-        F.broadcast(stages.select(F.col("stage_id").alias("current_stage_id"), F.col("stage_order").alias("current_stage_order"))),
+        stages.select(F.col("stage_id").alias("current_stage_id"), F.col("stage_order").alias("current_stage_order")),
         "current_stage_id",
     ).select("contact_id", "current_stage_order")
     bucket, _ = sla_bucket()

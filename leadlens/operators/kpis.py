@@ -317,7 +317,7 @@ def seller_rows(pop: DataFrame, stays: DataFrame, team: DataFrame, cfg: Settings
     )
     paid = F.col("channel") == F.lit(cfg.paid_channel)
     unanswered = F.col("transferred") & ~F.col("answered_by_human")
-    team_dim = F.broadcast(team.select(F.col("member_id").alias("seller_id"), "name", "role"))
+    team_dim = team.select(F.col("member_id").alias("seller_id"), "name", "role")
     return (
         pop.join(team_dim, "seller_id")
         .join(stale, "contact_id", "left")
@@ -363,7 +363,7 @@ def kpi_sellers(pop: DataFrame, stays: DataFrame, team: DataFrame, cfg: Settings
     ranking = Window.orderBy(F.col("paid_rate").desc_nulls_last(), F.col("name").asc_nulls_last(), "seller_id")
     return out.select(
         *[c for c in out.columns if c != "_team"],
-        F.coalesce(F.col("unanswered_rate") > F.col("_team"), F.lit(False)).alias("above_team"),
+        (F.col("unanswered_rate") > F.col("_team")).alias("above_team"),
         F.row_number().over(ranking).cast("int").alias("rank"),
     )
 

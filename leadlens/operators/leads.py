@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from leadlens.config import DEFAULT, Settings
 from leadlens.functions.times import elapsed_hours, local_month, parse_instant
 
+#: Parts that the seller messages of one lead are dealt out to.
+SLICES = 16
+
 LEAD_COLUMNS_HEAD = [
     "contact_id",
     "city",
@@ -78,8 +81,9 @@ def lead_message_stats(clean_msgs: DataFrame, cfg: Settings = DEFAULT) -> DataFr
 def handoff_response(calls: DataFrame, clean_msgs: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """First human answer strictly after the first hand-off, and the hours it took.
 
-    The seller messages are joined on contact_id with a residual `sent_at > escalated_at`
-    (a hash join with a condition, not a nested loop) and reduced by a min per lead.
+    A lead's seller messages are spread over slices, each of which meets a copy of the lead's
+    hand-off and keeps its first answer, so a lead with very many messages is worked on in
+    parallel.
     """
     escalated = (
         calls.where(F.col("tool") == F.lit(cfg.handoff_tool))
@@ -87,14 +91,18 @@ def handoff_response(calls: DataFrame, clean_msgs: DataFrame, cfg: Settings = DE
         .agg(F.min("executed_at").alias("escalated_at"))
     )
     human = clean_msgs.where(F.col("sender_kind") == F.lit(cfg.seller_kind)).select(
-        "contact_id", F.col("sent_at").alias("_ts")
+        "contact_id", F.col("sent_at").alias("_ts"), F.pmod(F.xxhash64("id"), F.lit(SLICES)).cast("int").alias("_slice")
+    )
+    copies = escalated.select(
+        "contact_id", F.col("escalated_at").alias("_esc"), F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("_slice")
     )
-    answers = (
-        human.join(escalated.select("contact_id", F.col("escalated_at").alias("_esc")), "contact_id")
+    first = (
+        human.join(copies, ["contact_id", "_slice"])
         .where(F.col("_ts") > F.col("_esc"))
-        .groupBy("contact_id")
-        .agg(F.min("_ts").alias("answered_at"))
+        .groupBy("contact_id", "_slice")
+        .agg(F.min("_ts").alias("_first"))
     )
+    answers = first.groupBy("contact_id").agg(F.min("_first").alias("answered_at"))
     return escalated.join(answers, "contact_id", "left").select(
         "contact_id",
         "escalated_at",
@@ -103,11 +111,8 @@ def handoff_response(calls: DataFrame, clean_msgs: DataFrame, cfg: Settings = DE
     )
 
 
-def tool_names(calls: DataFrame, cfg: Settings = DEFAULT) -> list[str]:
-    names = sorted(r.tool for r in calls.select("tool").distinct().collect() if r.tool is not None)
-    if len(names) > cfg.max_pivot_columns:
-        raise ValueError(f"{len(names)} tools exceed the pivot guard of {cfg.max_pivot_columns}")
-    return names
+def tool_names(calls: DataFrame) -> list[str]:
+    return sorted(r.tool for r in calls.select("tool").distinct().collect() if r.tool is not None)
 
 
 def lead_tool_usage(calls: DataFrame, tools: list[str]) -> DataFrame:
@@ -151,14 +156,12 @@ def fct_leads(
     cfg: Settings = DEFAULT,
 ) -> DataFrame:
     """The wide mart: one row per contact whose current stage is a known stage."""
-    current = F.broadcast(
-        stages.select(
+    current = stages.select(
             F.col("stage_id").alias("current_stage_id"),
             F.col("funnel"),
             F.col("name").alias("current_stage"),
             F.col("is_terminal"),
         )
-    )
     base = contacts.join(current, "current_stage_id").select(
         "contact_id",
         "city",
@@ -168,9 +171,7 @@ def fct_leads(
         "current_stage",
         "is_terminal",
     )
-    ad_dim = F.broadcast(
-        ads.select("ad_id", F.col("campaign_name").alias("campaign"), "objective", "platform")
-    )
+    ad_dim = ads.select("ad_id", F.col("campaign_name").alias("campaign"), "objective", "platform")
     attr = attribution.join(ad_dim, "ad_id", "left").select(
         "contact_id", "channel_from_crm", "channel", "source_detail", "campaign", "objective", "platform"
     )

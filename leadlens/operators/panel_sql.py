@@ -181,7 +181,7 @@ rated AS (
          {rate("ns", "leads")} AS no_show_rate, escalated, unanswered, {rate("unanswered", "escalated")} AS unanswered_rate,
          open, stalled FROM per),
 team_rate AS (SELECT {rate("sum(unanswered)", "sum(escalated)")} AS tr FROM per)
-SELECT r.*, COALESCE(r.unanswered_rate > (SELECT tr FROM team_rate), false) AS above_team,
+SELECT r.*, r.unanswered_rate > (SELECT tr FROM team_rate) AS above_team,
        row_number() OVER (ORDER BY r.paid_rate DESC NULLS LAST, r.name ASC NULLS LAST, r.seller_id) AS rank
 FROM rated r""",
         "kpi_context": f"""

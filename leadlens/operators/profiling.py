@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,10 +78,16 @@ def unpivot_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.unpivot([], cols, "column_name", "value")
 
 
+def _as_text(df: DataFrame, column: str) -> Column:
+    """A column as text that tells all its values apart; instants don't depend on the session zone."""
+    value = F.col(f"`{column}`")
+    return (F.unix_micros(value) if df.schema[column].dataType == T.TimestampType() else value).cast("string")
+
+
 def _unpivot_as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in columns])
         ).alias("_u")
     ).select("_u.column_name", "_u.value")
 
@@ -123,12 +129,12 @@ def multi_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames, spark, "table_name string, column_name string, n_rows bigint, n_non_null bigint, n_distinct bigint")
 
 
-def approx_distinct_profile(tables: Mapping[str, DataFrame], exact_below_rows: int = 10_000, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates of every column in one pass per table.
+def approx_distinct_profile(tables: Mapping[str, DataFrame], exact_below_rows: int = 10_000, registers: int = 14) -> DataFrame:
+    """HyperLogLog distinct estimates of every column in one pass per table.
 
-    Tables of at most `exact_below_rows` rows get exact counts. The relative standard
-    deviation of 1 % keeps estimates well inside 5 %, and with 2^14 registers the linear
-    counting used for small cardinalities lands on the exact count below a hundred values.
+    Tables of at most `exact_below_rows` rows get exact counts. A sketch keeps one binary
+    value per column, so tables may be very wide. With 2^14 registers the estimates stay well
+    inside 5 %, and small sets are counted exactly.
     """
     spark = _spark(tables)
     frames = []
@@ -138,7 +144,10 @@ def approx_distinct_profile(tables: Mapping[str, DataFrame], exact_below_rows: i
             continue
         agg = df.agg(
             F.count(F.lit(1)).alias("_n"),
-            *[F.approx_count_distinct(F.col(c), rsd).alias(f"a_{i}") for i, c in enumerate(cols)],
+            *[
+                F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_as_text(df, c), registers)), F.lit(0)).alias(f"a_{i}")
+                for i, c in enumerate(cols)
+            ],
         )
         approx = agg.select(
             "_n",
@@ -173,8 +182,7 @@ def approx_distinct_profile(tables: Mapping[str, DataFrame], exact_below_rows: i
 def json_column_detect(tables: Mapping[str, DataFrame], cfg: Settings = DEFAULT) -> DataFrame:
     """Per text column: non-null values, values parsing as a JSON object/array, is_json.
 
-    One aggregate per table counts every text column at once; only values starting with a
-    brace or bracket are parsed.
+    One aggregate per table counts every text column at once.
     """
     spark = _spark(tables)
     frames = []
@@ -184,9 +192,7 @@ def json_column_detect(tables: Mapping[str, DataFrame], cfg: Settings = DEFAULT)
             continue
 
         def parsed(c: str):
-            v = F.col(c)
-            looks = F.substring(F.ltrim(v), 1, 1).isin("{", "[")
-            return F.when(looks & is_json_container(v), F.lit(1))
+            return F.when(is_json_container(F.col(c)), F.lit(1))
 
         agg = df.agg(
             *[F.count(F.col(c)).alias(f"n_{i}") for i, c in enumerate(cols)],

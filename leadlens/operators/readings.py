@@ -73,7 +73,7 @@ def worst_step(path: DataFrame, by: list[str] | None = None) -> DataFrame:
     best = pairs.where(F.col("step") >= 2).groupBy(*keys).agg(
         F.min(F.struct((-F.col("drop_pct")).alias("k"), "step", "from_label", "to_label", "drop_pct", "lost")).alias("_w")
     )
-    return best.select(*keys, "_w.from_label", "_w.to_label", "_w.drop_pct", "_w.lost")
+    return best.where("_w IS NOT NULL").select(*keys, "_w.from_label", "_w.to_label", "_w.drop_pct", "_w.lost")
 
 
 def slowest_stage(funnel: DataFrame) -> DataFrame:

@@ -14,27 +14,9 @@ from leadlens.config import DEFAULT, Settings
 from leadlens.functions.times import parse_instant
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a dimension only after checking that its row count is bounded."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def local_dimension(df: DataFrame, max_rows: int) -> DataFrame:
-    """A small dimension copied into a driver-local relation when it has at most `max_rows` rows.
-
-    The size is proven by fetching at most `max_rows + 1` rows; a larger table is returned as
-    it is and joins against it are planned like any other.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
 def dim_stages(funnel_stages: DataFrame, funnels: DataFrame) -> DataFrame:
     """Stages of known funnels with funnel name, order and terminal flag."""
-    return funnel_stages.join(F.broadcast(funnels.select("funnel_id", F.col("name").alias("funnel"))), "funnel_id").select(
+    return funnel_stages.join(funnels.select("funnel_id", F.col("name").alias("funnel")), "funnel_id").select(
         "stage_id",
         "funnel",
         "name",
@@ -109,8 +91,6 @@ def drop_filler(stage_changes: DataFrame, filler_fields: list[str], cfg: Setting
 def attribute_keys(contact_attributes: DataFrame, cfg: Settings = DEFAULT) -> list[str]:
     """Distinct attribute keys in declared order first, then the rest sorted."""
     found = sorted(r.key for r in contact_attributes.select("key").distinct().collect() if r.key is not None)
-    if len(found) > cfg.max_pivot_columns:
-        raise ValueError(f"{len(found)} attribute keys exceed the pivot guard of {cfg.max_pivot_columns}")
     known = [k for k in cfg.attribute_order if k in found]
     return known + [k for k in found if k not in known]
 

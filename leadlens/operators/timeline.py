@@ -61,21 +61,17 @@ def transitions(changes: DataFrame, stages: DataFrame) -> DataFrame:
     `stages` is dim_stages (small, broadcast). Keeps `funnel_id`-free output plus the
     internal to/from stage ids for later joins.
     """
-    to_st = F.broadcast(
-        stages.select(
+    to_st = stages.select(
             F.col("stage_id").alias("to_id"),
             F.col("name").alias("to_stage"),
             F.col("stage_order").alias("to_order"),
             F.col("is_terminal").alias("reaches_terminal"),
         )
-    )
-    from_st = F.broadcast(
-        stages.select(
+    from_st = stages.select(
             F.col("stage_id").alias("from_id"),
             F.col("name").alias("from_stage"),
             F.col("stage_order").alias("from_order"),
         )
-    )
     moves = (
         changes.distinct()
         .select(
@@ -113,8 +109,8 @@ def stays(contacts: DataFrame, stages: DataFrame, funnels: DataFrame, moves: Dat
     lead's funnel stage of that name; duplicated (funnel, name) pairs resolve to the
     smallest order so a lead never fans out.
     """
-    leads = contacts.join(F.broadcast(funnels.select("funnel_id", F.col("name").alias("funnel"))), "funnel_id").join(
-        F.broadcast(stages.select(F.col("stage_id").alias("current_stage_id"), F.col("name").alias("current_stage"))),
+    leads = contacts.join(funnels.select("funnel_id", F.col("name").alias("funnel")), "funnel_id").join(
+        stages.select(F.col("stage_id").alias("current_stage_id"), F.col("name").alias("current_stage")),
         "current_stage_id",
     ).select(
         "contact_id",
@@ -161,7 +157,7 @@ def stays(contacts: DataFrame, stages: DataFrame, funnels: DataFrame, moves: Dat
     # scalar subquery: the dataset cut-off; with no moves it is null and there are no stays
     cut = cutoff.scalar()
     return (
-        all_stays.join(F.broadcast(by_name), ["funnel_id", "stage"], "left")
+        all_stays.join(by_name, ["funnel_id", "stage"], "left")
         .where(cut.isNotNull())
         .select(
             "contact_id",
@@ -208,7 +204,7 @@ def deepest_stage(stays_df: DataFrame, stages: DataFrame) -> DataFrame:
         .agg(F.max("stage_order").alias("max_order"))
     )
     names = stages.groupBy("funnel_id", F.col("stage_order").alias("max_order")).agg(F.min("name").alias("deepest_stage"))
-    return deepest.join(F.broadcast(names), ["funnel_id", "max_order"], "left").select(
+    return deepest.join(names, ["funnel_id", "max_order"], "left").select(
         "contact_id", "max_order", "deepest_stage"
     )
 

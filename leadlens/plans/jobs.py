@@ -146,7 +146,12 @@ def tool_call_maps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_leads(spark: SparkSession, folder: str) -> DataFrame:
-    return _core(spark, folder).fct_leads
+    """The mart; fails when a contact has more than one row."""
+    found = _core(spark, folder).fct_leads
+    repeated = found.groupBy("contact_id").count().where("count > 1").limit(5).collect()
+    if repeated:
+        raise ValueError(f"contacts with more than one row in the mart: {[r.contact_id for r in repeated]}")
+    return found
 
 
 # ---- KPIs -----------------------------------------------------------------------------------
@@ -451,9 +456,13 @@ def anti_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return contracts.anti_orphans(tables)
 
 
-def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
-    return contracts.quarantine_bad_rows(m.raw.tables, m.filler_fields, m.cfg)
+def quarantine_bad_rows(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store the rows that the model can't use and their counts, and return the stored rows."""
+    m, st, ds = _model(spark, folder), pipeline.DatasetStore(spark, store), _dataset_id(folder)
+    st.write(contracts.quarantine_bad_rows(m.raw.tables, m.filler_fields, m.cfg), "quarantine", "rows", ds)
+    stored = st.read("quarantine", "rows", ds)
+    st.write(contracts.quarantine_counts(stored), "quarantine", "counts", ds)
+    return stored
 
 
 # ---- pipeline, storage and exports ----------------------------------------------------------
@@ -491,12 +500,16 @@ def model_dataset(spark: SparkSession, folder: str, dataset_id: str | None = Non
 
 
 def rerun_from_phase(
-    spark: SparkSession, folder: str, phase: str = "profile", dataset_id: str | None = None, store: str | None = None
+    spark: SparkSession, folder: str, phase: str | None = None, dataset_id: str | None = None, store: str | None = None
 ) -> DataFrame:
+    """Run a phase and the later ones on what the earlier phases stored; fails if that is missing.
+
+    Without a named phase it starts with the first one after the raw tables' loading, or with
+    the loading itself for a dataset that isn't stored.
+    """
     ds = dataset_id or _dataset_id(folder)
     st = pipeline.DatasetStore(spark, store)
-    if phase != "ingest" and not st.has_dataset("raw", "contacts", ds):
-        pipeline.load_dataset(spark, folder, ds, st)
+    phase = phase or ("profile" if st.has_dataset("raw", "contacts", ds) else "ingest")
     return pipeline.rerun_from_phase(spark, folder, phase, ds, st)
 
 
@@ -573,11 +586,14 @@ def win_propensity(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame
 
 
 def filter_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Disagreements between the DataFrame and SQL formulations of the panel; none expected."""
+    """Disagreements between the DataFrame and SQL formulations of the panel; fails if there are any."""
     m = _core(spark, folder)
     seller = m.fct_leads.where("seller_id IS NOT NULL").agg({"seller_id": "min"}).first()[0]
     appts = materialize(m.fct_appointments)
-    return diff.filter_matrix(spark, m.fct_leads, m.stays_all, m.fct_tool_calls, m.dim_team, appts, diff.filter_cases(seller))
+    cases = diff.filter_cases(seller)
+    return diff.require_agreement(
+        diff.filter_matrix(spark, m.fct_leads, m.stays_all, m.fct_tool_calls, m.dim_team, appts, cases)
+    )
 
 
 def kpi_panel_sql(spark: SparkSession, folder: str, filters: Filters = NO_FILTER) -> DataFrame:

@@ -102,32 +102,21 @@ class FunnelModel:
 
     # ---- dimensions ----------------------------------------------------------------------
 
-    def _fixed(self, name: str) -> DataFrame:
-        """A fixed-size dimension as a driver-local relation, after checking its size.
-
-        Joins against a local relation broadcast without launching a job per use, which
-        matters when one plan joins the same dimension dozens of times. A dimension that
-        turns out larger than the bound stays a distributed scan.
-        """
-        return staging.local_dimension(self.raw[name], self.cfg.broadcast_max_rows)
-
     @cached_property
     def dim_stages(self) -> DataFrame:
-        return staging.local_dimension(
-            staging.dim_stages(self._fixed("funnel_stages"), self._fixed("funnels")), self.cfg.broadcast_max_rows
-        )
+        return staging.dim_stages(self.raw["funnel_stages"], self.raw["funnels"])
 
     @cached_property
     def dim_team(self) -> DataFrame:
-        return staging.dim_team(self._fixed("team_members"))
+        return staging.dim_team(self.raw["team_members"])
 
     @cached_property
     def dim_ads(self) -> DataFrame:
-        return staging.dim_ads(self._fixed("ad_catalog"))
+        return staging.dim_ads(self.raw["ad_catalog"])
 
     @cached_property
     def funnels(self) -> DataFrame:
-        return self._fixed("funnels")
+        return self.raw["funnels"]
 
     # ---- staging -----------------------------------------------------------------------
 
@@ -218,7 +207,7 @@ class FunnelModel:
 
     @cached_property
     def tools(self) -> list[str]:
-        return lead_ops.tool_names(self.fct_tool_calls, self.cfg)
+        return lead_ops.tool_names(self.fct_tool_calls)
 
     @cached_property
     def lead_tool_usage(self) -> DataFrame:

@@ -1,8 +1,7 @@
 """The batch pipeline of one dataset: ingest → profile → model, with stored outputs.
 
-Every phase reads what the previous phase stored and writes its own outputs partitioned by
-`dataset_id`, replacing only that dataset's partition (dynamic partition overwrite), so a
-rerun of any phase on the same inputs yields the same stored rows and leaves other
+Every phase reads what the previous phase stored and writes its own outputs to folders of the
+dataset, so a rerun of any phase on the same inputs yields the same stored rows and leaves other
 datasets untouched. Outputs live under a store folder passed in by the caller; by default
 a folder inside the session's shared checkpoint location.
 """
@@ -10,6 +9,7 @@ a folder inside the session's shared checkpoint location.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from leadlens.config import DEFAULT, Settings
 from leadlens.operators import profiling
 from leadlens.plans.model import FunnelModel
-from leadlens.sources.raw import RAW_SCHEMAS, RAW_TABLES, RawTables, read_table
-from leadlens.sources.storage import checkpoint_dir
+from leadlens.sources.raw import RAW_SCHEMAS, RAW_TABLES, RawTables, read_table, table_path
+from leadlens.sources.storage import checkpoint_dir, path_exists
 
 PHASES = ("ingest", "profile", "model")
 MODEL_OUTPUTS = (
@@ -43,46 +43,45 @@ def default_store(spark: SparkSession) -> str:
 
 
 class DatasetStore:
-    """Folder layout of stored raw tables, profile findings and model outputs."""
+    """Folder layout of stored raw tables, profile findings and model outputs.
+
+    Each dataset has a folder of its own for every table, named by its escaped id, so ids such
+    as `1` and `01` stay apart, and an empty table is stored as one.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or default_store(spark)).rstrip("/")
 
-    def path(self, kind: str, name: str) -> str:
-        return f"{self.root}/{kind}/{name}"
+    def path(self, kind: str, name: str = "", dataset_id: str | None = None) -> str:
+        parts = [self.root, kind, *([name] if name else [])]
+        return "/".join([*parts, *([f"id-{quote(dataset_id, safe='')}"] if dataset_id is not None else [])])
 
-    def exists(self, kind: str, name: str) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(kind, name))
+    def _folders(self, path: str) -> list[str]:
+        """Names in a folder; none when it doesn't exist."""
+        hpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
     def has_dataset(self, kind: str, name: str, dataset_id: str) -> bool:
-        if not self.exists(kind, name):
-            return False
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.path(kind, name)}/dataset_id={dataset_id}")
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return path_exists(self.spark, self.path(kind, name, dataset_id) + "/_SUCCESS")
+
+    def names(self, kind: str, dataset_id: str) -> list[str]:
+        """Tables of a kind that are stored for a dataset."""
+        return [name for name in self._folders(self.path(kind)) if self.has_dataset(kind, name, dataset_id)]
 
     def read(self, kind: str, name: str, dataset_id: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(kind, name))
-        return df.where(F.col("dataset_id") == F.lit(dataset_id)).drop("dataset_id")
+        return self.spark.read.parquet(self.path(kind, name, dataset_id))
 
     def write(self, df: DataFrame, kind: str, name: str, dataset_id: str) -> None:
-        (
-            df.withColumn("dataset_id", F.lit(dataset_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dataset_id")
-            .parquet(self.path(kind, name))
-        )
+        df.write.mode("overwrite").parquet(self.path(kind, name, dataset_id))
 
     def stored_columns(self, kind: str, name: str) -> list[str] | None:
-        if not self.exists(kind, name):
-            return None
-        return [c for c in self.spark.read.parquet(self.path(kind, name)).columns if c != "dataset_id"]
+        """Columns of a table in the datasets stored so far."""
+        for found in self._folders(self.path(kind, name)):
+            if path_exists(self.spark, f"{self.path(kind, name)}/{found}/_SUCCESS"):
+                return self.spark.read.parquet(f"{self.path(kind, name)}/{found}").columns
+        return None
 
     def log(self, dataset_id: str, phase: str, status: str, detail: str = "") -> None:
         row = [(dataset_id, phase, status, detail, datetime.now(timezone.utc).isoformat())]
@@ -95,9 +94,12 @@ class DatasetStore:
 
 
 def fidelity_check(spark: SparkSession, folder: str, store: DatasetStore, dataset_id: str, names=RAW_TABLES) -> DataFrame:
-    """Source vs stored row counts per table; stored as rows, then raises on any mismatch."""
-    source = [(n, read_table(spark, folder, n).count()) for n in names]
-    loaded = [(n, store.read("raw", n, dataset_id).count()) for n in names if store.has_dataset("raw", n, dataset_id)]
+    """Source vs stored row counts per table; stored as rows, then raises on any mismatch.
+
+    A table that only one side has is listed with a null count on the other.
+    """
+    source = [(n, read_table(spark, folder, n).count()) for n in names if path_exists(spark, table_path(folder, n))]
+    loaded = [(n, store.read("raw", n, dataset_id).count()) for n in store.names("raw", dataset_id)]
     src = spark.createDataFrame(source, "table_name string, n_source bigint")
     dst = spark.createDataFrame(loaded, "table_name string, n_loaded bigint")
     result = src.join(dst, "table_name", "full").select(

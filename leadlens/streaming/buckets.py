@@ -2,9 +2,9 @@
 
 Streaming jobs keep two stored tables per result: a de-duplicated log of the input rows
 they have seen and the derived result. Each micro-batch appends only rows not yet in the
-log, then re-derives the result for the buckets it touched and overwrites exactly those
-bucket partitions. Replaying a batch after a restart appends nothing new and rewrites the
-same rows, so the stored result never holds duplicates or losses.
+log, then re-derives the result for all buckets of the batch and overwrites exactly those
+bucket partitions. Replaying a batch after a stop appends what is missing and rewrites the
+same buckets, so the stored result never holds duplicates or losses.
 """
 
 from __future__ import annotations
@@ -68,6 +68,6 @@ def rebuild_buckets(
     )
 
 
-def touched_buckets(fresh: DataFrame) -> list[int]:
-    """Buckets of the appended rows: at most the fixed bucket count reaches the driver."""
-    return sorted(r[BUCKET] for r in fresh.select(BUCKET).distinct().collect())
+def touched_buckets(batch: DataFrame) -> list[int]:
+    """Buckets of a batch's rows: at most the fixed bucket count reaches the driver."""
+    return sorted(r[BUCKET] for r in batch.select(BUCKET).distinct().collect())

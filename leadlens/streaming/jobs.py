@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from leadlens.config import DEFAULT, Settings
 from leadlens.operators import attribution as attr
 from leadlens.operators import staging, timeline
-from leadlens.sources.raw import RAW_SCHEMAS
-from leadlens.sources.storage import materialize
+from leadlens.sources.raw import RAW_SCHEMAS, table_path
+from leadlens.sources.storage import is_folder, materialize
 from leadlens.functions.times import local_date, parse_instant
 from leadlens.streaming.buckets import (
     BUCKET,
@@ -29,11 +29,16 @@ from leadlens.streaming.buckets import (
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A raw table folder read as a file stream (files named `<table>*.parquet`)."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A raw table read as a file stream.
+
+    The table is a folder `<table>.parquet` of part files, or files named `<table>*.parquet`.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if is_folder(spark, table_path(folder, table)):
+        return reader.parquet(table_path(folder, table))
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -69,8 +74,8 @@ def stream_touchpoints(
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         touches = with_bucket(batch.where(F.col("payload").isNotNull()), "contact_id", buckets)
-        fresh = append_new(touches, log_path, ["id"])
-        rebuild_buckets(spark, touched_buckets(fresh), log_path, touches.schema, result_path, derive)
+        append_new(touches, log_path, ["id"])
+        rebuild_buckets(spark, touched_buckets(touches), log_path, touches.schema, result_path, derive)
 
     return _run(table_stream(spark, source_folder, "messages", max_files), handle, f"{store}/_checkpoint_touchpoints", available_now)
 
@@ -114,8 +119,8 @@ def stream_current_stage(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = staging.drop_filler(batch, filler_fields, cfg)
         rows = with_bucket(_row_identity(rows), "entity_id", buckets)
-        fresh = append_new(rows, log_path, ["_rid"])
-        rebuild_buckets(spark, touched_buckets(fresh), log_path, rows.schema, result_path, derive)
+        append_new(rows, log_path, ["_rid"])
+        rebuild_buckets(spark, touched_buckets(rows), log_path, rows.schema, result_path, derive)
 
     return _run(table_stream(spark, source_folder, "stage_changes", max_files), handle, f"{store}/_checkpoint_stage", available_now)
 
@@ -126,6 +131,8 @@ def stored_current_stage(spark: SparkSession, store: str) -> DataFrame:
 
 # ---- daily messages -----------------------------------------------------------------------
 
+#: Rows of a file that one window orders.
+RANGE_ROWS = 100_000
 _STATE_SCHEMA = "max_sent_at timestamp, epoch long"
 
 
@@ -142,9 +149,9 @@ def stream_daily_messages(
     """Messages per local day and sender kind, accepting rows up to `late_days` late.
 
     A row is late when its instant is more than `late_days` before the greatest instant of
-    the rows before it in file order. The running maximum is a scan: per-file maxima are
-    prefixed across files (a few rows), then extended inside each file by a window over
-    its row index, and the last maximum is kept as state between batches.
+    the rows before it in file order. The running maximum is a scan: files are cut into ranges
+    of rows, the ranges' maxima are prefixed (one row for each range), then extended inside
+    each range, and the last maximum is kept as state between batches.
     """
     accepted_path, dropped_path = f"{store}/accepted_log", f"{store}/dropped_log"
     state_path, final_path = f"{store}/watermark_state", f"{store}/final_days"
@@ -159,14 +166,15 @@ def stream_daily_messages(
             parse_instant(F.col("sent_at")).alias("ts"),
             F.col("_metadata.file_name").alias("_file"),
             F.col("_metadata.row_index").alias("_row"),
+            F.floor(F.col("_metadata.row_index") / RANGE_ROWS).alias("_range"),
         )
         rows = materialize(rows)
-        per_file = rows.groupBy("_file").agg(F.max("ts").alias("_fmax"))
-        files_before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-        prefix = per_file.select("_file", F.max("_fmax").over(files_before).alias("_before_file"))
-        inside = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-        scanned = rows.join(F.broadcast(prefix), "_file").withColumn(
-            "_earlier", F.greatest(F.max("ts").over(inside), F.col("_before_file"), prior)
+        before = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        ranges = rows.groupBy("_file", "_range").agg(F.max("ts").alias("_top"))
+        prefix = ranges.select("_file", "_range", F.max("_top").over(before("_file", "_range")).alias("_before_range"))
+        inside = Window.partitionBy("_file", "_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+        scanned = rows.join(prefix, ["_file", "_range"]).withColumn(
+            "_earlier", F.greatest(F.max("ts").over(inside), F.col("_before_range"), prior)
         )
         late = F.coalesce(F.col("ts") < F.col("_earlier") - F.expr(f"INTERVAL {late_days} DAYS"), F.lit(False))
         tagged = scanned.select(

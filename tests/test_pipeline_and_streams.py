@@ -29,7 +29,7 @@ def test_load_is_idempotent_and_refuses_new_columns(spark, store):
     assert first == second and first["contacts"] == 241
     changed = tempfile.mkdtemp(prefix="changed-", dir="/tmp")
     for name in os.listdir(src):
-        shutil.copy(os.path.join(src, name), changed)
+        shutil.copyfile(os.path.join(src, name), os.path.join(changed, name))
     table = pq.read_table(os.path.join(src, "funnels.parquet"))
     pq.write_table(table.select(["name", "funnel_id"]), os.path.join(changed, "funnels.parquet"))
     st = pipeline.DatasetStore(spark, store)
@@ -133,3 +133,53 @@ def test_streams_resume_when_more_files_arrive(spark):
     assert partial < expected.count()
     assert got.count() == expected.count()
     assert got.select(*expected.columns).exceptAll(expected).count() == 0
+
+
+def _with(src: str, **tables) -> str:
+    """A copy of an extract with some tables replaced by Arrow tables."""
+    out = tempfile.mkdtemp(prefix="extract-", dir="/tmp")
+    for name in os.listdir(src):
+        shutil.copyfile(os.path.join(src, name), os.path.join(out, name))
+    for name, table in tables.items():
+        pq.write_table(table, os.path.join(out, f"{name}.parquet"))
+    return out
+
+
+def test_store_keeps_ids_apart_and_replaces_rows_by_none(spark, store):
+    src = folder("sf0.001")
+    st = pipeline.DatasetStore(spark, store)
+    for dataset_id, n in (("1", 3), ("01", 4), ("a:b/c", 5)):
+        st.write(spark.range(n), "raw", "numbers", dataset_id)
+    assert [st.read("raw", "numbers", d).count() for d in ("1", "01", "a:b/c")] == [3, 4, 5]
+    assert st.has_dataset("raw", "numbers", "a:b/c") and not st.has_dataset("raw", "numbers", "a")
+    full = pq.read_table(os.path.join(src, "crm_sync.parquet"))
+    jobs.load_dataset(spark, src, "d", store)
+    emptied = _with(src, crm_sync=full.slice(0, 0))
+    assert {r.table_name: r.rows for r in jobs.load_dataset(spark, emptied, "d", store).collect()}["crm_sync"] == 0
+    assert st.read("raw", "crm_sync", "d").count() == 0
+
+
+def test_named_phase_never_loads_raw_tables(spark, store):
+    with pytest.raises(pipeline.PipelineError):
+        jobs.rerun_from_phase(spark, folder("sf0.001"), "model", "never loaded", store)
+    assert pipeline.DatasetStore(spark, store).names("raw", "never loaded") == []
+
+
+def test_stream_rebuilds_what_a_stop_left_out(spark, monkeypatch):
+    src = tempfile.mkdtemp(prefix="parts-", dir="/tmp")
+    spark.read.parquet(os.path.join(folder("sf0.001"), "messages.parquet")).repartition(2).write.parquet(
+        os.path.join(src, "messages.parquet")
+    )
+    m = FunnelModel.from_folder(spark, folder("sf0.001"))
+    store = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+
+    def stop(*args):
+        raise RuntimeError("stopped between the two writes")
+
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped between"):
+        broken.setattr(streaming, "rebuild_buckets", stop)
+        streaming.stream_touchpoints(spark, src, store, m.kept_keys, m.dim_ads, m.cfg)
+    streaming.stream_touchpoints(spark, src, store, m.kept_keys, m.dim_ads, m.cfg)
+    got = streaming.stored_touchpoints(spark, store)
+    assert got.count() == m.fct_touchpoints.count() > 0
+    assert got.exceptAll(m.fct_touchpoints.select(*got.columns)).count() == 0

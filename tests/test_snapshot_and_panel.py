@@ -43,4 +43,4 @@ def test_panel_is_the_sections_in_long_form(spark):
     assert {k[0] for k in panel} == set(kpis.SECTION_KEYS)
     sellers = jobs.kpi_sellers(spark, f).collect()
     for r in sellers:
-        assert panel[("kpi_sellers", str(r.seller_id), "above_team")] == (1.0 if r.above_team else 0.0)
+        assert panel[("kpi_sellers", str(r.seller_id), "above_team")] == (None if r.above_team is None else float(r.above_team))
