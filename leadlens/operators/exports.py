@@ -9,13 +9,15 @@ deleting a lead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadlens.config import DEFAULT, Settings
 from leadlens.operators.kpis import in_window, sla_bucket
 from leadlens.functions.ranking import ranged_row_number
 from leadlens.functions.times import local_date, local_month
+from leadlens.sources.storage import folders, path_exists
 
 # Text columns of the lead export that are dictionary-encoded.
 ENCODED_COLUMNS = (
@@ -143,22 +145,19 @@ def latest_campaign_per_lead(campaign_contacts: DataFrame) -> DataFrame:
     ).select("contact_id", "_l.campaign_code", "_l.sent_at", "n_campaigns")
 
 
-def upsert_stored_leads(spark, path: str, fresh: DataFrame, load_id: str) -> DataFrame:
-    """Merge `fresh` into the mart stored at `path` (created on first use) and store it.
+def upsert_stored_leads(spark: SparkSession, path: str, fresh: DataFrame, load_id: str) -> DataFrame:
+    """Merge `fresh` into the mart stored at `path` (created on first use) and store the result.
 
-    The merged rows are checkpointed before the stored copy is replaced, so the write never
-    reads the files it overwrites.
+    Each load writes a new version beside the earlier ones, and readers take the last that is
+    complete. A stop during the write leaves the stored leads as they were.
     """
-    from leadlens.sources.storage import materialize
-    from leadlens.streaming.buckets import path_exists
-
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path)
+    versions = [name for name in folders(spark, path) if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+    if versions:
+        stored = spark.read.parquet(f"{path}/{versions[-1]}")
     else:
-        from pyspark.sql import types as T
-
         schema = T.StructType([*fresh.schema.fields, T.StructField("last_changed", T.StringType(), True)])
         stored = spark.createDataFrame([], schema)
-    merged = materialize(merge_leads(stored, fresh, load_id))
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    number = int(versions[-1].removeprefix("version-")) + 1 if versions else 1
+    version = f"{path}/version-{number:08}"
+    merge_leads(stored, fresh, load_id).write.mode("overwrite").parquet(version)
+    return spark.read.parquet(version)

@@ -3,7 +3,7 @@
 Every phase reads what the previous phase stored and writes its own outputs to folders of the
 dataset, so a rerun of any phase on the same inputs yields the same stored rows and leaves other
 datasets untouched. Outputs live under a store folder passed in by the caller; by default
-a folder inside the session's shared checkpoint location.
+a folder inside `spark.checkpoint.dir`.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from leadlens.config import DEFAULT, Settings
 from leadlens.operators import profiling
 from leadlens.plans.model import FunnelModel
 from leadlens.sources.raw import RAW_SCHEMAS, RAW_TABLES, RawTables, read_table, table_path
-from leadlens.sources.storage import checkpoint_dir, path_exists
+from leadlens.sources.storage import durable_dir, folders, path_exists
 
 PHASES = ("ingest", "profile", "model")
 MODEL_OUTPUTS = (
@@ -39,7 +39,7 @@ class PipelineError(RuntimeError):
 
 
 def default_store(spark: SparkSession) -> str:
-    return checkpoint_dir(spark).rstrip("/") + "/leadlens_store"
+    return durable_dir(spark).rstrip("/") + "/leadlens_store"
 
 
 class DatasetStore:
@@ -57,18 +57,12 @@ class DatasetStore:
         parts = [self.root, kind, *([name] if name else [])]
         return "/".join([*parts, *([f"id-{quote(dataset_id, safe='')}"] if dataset_id is not None else [])])
 
-    def _folders(self, path: str) -> list[str]:
-        """Names in a folder; none when it doesn't exist."""
-        hpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
-
     def has_dataset(self, kind: str, name: str, dataset_id: str) -> bool:
         return path_exists(self.spark, self.path(kind, name, dataset_id) + "/_SUCCESS")
 
     def names(self, kind: str, dataset_id: str) -> list[str]:
         """Tables of a kind that are stored for a dataset."""
-        return [name for name in self._folders(self.path(kind)) if self.has_dataset(kind, name, dataset_id)]
+        return [name for name in folders(self.spark, self.path(kind)) if self.has_dataset(kind, name, dataset_id)]
 
     def read(self, kind: str, name: str, dataset_id: str) -> DataFrame:
         return self.spark.read.parquet(self.path(kind, name, dataset_id))
@@ -78,7 +72,7 @@ class DatasetStore:
 
     def stored_columns(self, kind: str, name: str) -> list[str] | None:
         """Columns of a table in the datasets stored so far."""
-        for found in self._folders(self.path(kind, name)):
+        for found in folders(self.spark, self.path(kind, name)):
             if path_exists(self.spark, f"{self.path(kind, name)}/{found}/_SUCCESS"):
                 return self.spark.read.parquet(f"{self.path(kind, name)}/{found}").columns
         return None

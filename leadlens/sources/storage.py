@@ -32,6 +32,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found
 
 
+def durable_dir(spark: SparkSession) -> str:
+    """The folder named in `spark.checkpoint.dir`, which later sessions find again.
+
+    Spark's own checkpoint folder inside it is a new one in each session; it serves where the
+    setting is absent.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return named or checkpoint_dir(spark)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute once and cut lineage with a reliable checkpoint (survives executor loss).
 
@@ -66,6 +76,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names in a folder; none when it doesn't exist."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 from pyspark.sql import functions as F
 
+from leadlens.operators.exports import upsert_stored_leads
 from leadlens.operators import exports
 from leadlens.plans import jobs
 
@@ -45,3 +49,12 @@ def test_latest_campaign_per_lead(spark):
         newest = max(p[0] for p in ps)
         code = min(c for t, c in ps if t == newest)
         assert got[k] == (code, len(ps))
+
+
+def test_a_broken_write_leaves_the_stored_leads(spark):
+    path = tempfile.mkdtemp(prefix="mart-", dir="/tmp")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "contact_id long, city string")
+    upsert_stored_leads(spark, path, first, "A")
+    os.mkdir(os.path.join(path, "version-00000002"))  # what a stop during the next write leaves
+    merged = upsert_stored_leads(spark, path, spark.createDataFrame([(2, "c")], first.schema), "B").collect()
+    assert sorted(tuple(r) for r in merged) == [(1, "a", "A"), (2, "c", "B")]
