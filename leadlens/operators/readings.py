@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlens.config import DEFAULT, Settings
 from leadlens.functions.ratios import pct_of, rate, safe_ratio
 
 
@@ -393,3 +394,22 @@ def monthly_evolution(sales: DataFrame, cohorts: DataFrame, cutoff_month: Column
             (F.col("month") == cutoff_month).alias("partial"),
         )
     )
+
+
+def stage_transition_matrix(stays: DataFrame) -> DataFrame:
+    """Moves between every pair of stages of a funnel, and their share of all moves out of the first."""
+    moves = stays.where(F.col("left_to").isNotNull()).groupBy("funnel", F.col("stage").alias("from_stage"), F.col("left_to").alias("to_stage"))
+    out = Window.partitionBy("funnel", "from_stage")
+    counted = moves.agg(F.count(F.lit(1)).alias("moves"))
+    return counted.withColumn("share", F.col("moves") / F.sum("moves").over(out))
+
+
+def sales_forecast(stays: DataFrame, win_probability: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """Expected sales by stage: open leads that aren't stalled times the stage's chance of winning."""
+    open_ = stays.where(F.col("is_current") & ~F.col("is_terminal"))
+    stalled = F.coalesce(F.col("days") > cfg.stale_days, F.lit(False))
+    counts = open_.groupBy("funnel", "stage").agg(
+        F.count(F.when(~stalled, F.lit(1))).alias("live_leads"), F.count(F.when(stalled, F.lit(1))).alias("stalled_leads")
+    )
+    known = win_probability.select("funnel", "stage", "p_win")
+    return counts.join(known, ["funnel", "stage"], "left").withColumn("expected_sales", F.col("live_leads") * F.col("p_win"))

@@ -9,6 +9,7 @@ defaults so every job also runs with just (spark, folder).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT, Settings
 from leadlens.operators import attribution as attr
@@ -499,6 +500,26 @@ def model_dataset(spark: SparkSession, folder: str, dataset_id: str | None = Non
     return pipeline.model_dataset(st, ds)
 
 
+def dataset_panel(
+    spark: SparkSession,
+    folder: str,
+    dataset_id: str | None = None,
+    store: str | None = None,
+    filters: Filters = NO_FILTER,
+) -> DataFrame:
+    """The whole panel from a stored dataset, the newest ready one by default.
+
+    `pipeline.stored_sections` gives the single KPIs. Where nothing is stored yet, the folder's
+    tables are first stored and modelled.
+    """
+    st = pipeline.DatasetStore(spark, store)
+    if dataset_id is None and not pipeline.path_exists(spark, f"{st.root}/load_log"):
+        model_dataset(spark, folder, store=store)
+    ds = dataset_id or pipeline.newest_ready(st)
+    panel = kpis.kpi_panel(pipeline.stored_sections(st, ds, filters))
+    return panel.select(F.lit(ds).alias("dataset_id"), *panel.columns)
+
+
 def rerun_from_phase(
     spark: SparkSession, folder: str, phase: str | None = None, dataset_id: str | None = None, store: str | None = None
 ) -> DataFrame:
@@ -573,6 +594,16 @@ def stage_absorption_probability(spark: SparkSession, folder: str) -> DataFrame:
     return predictive.stage_absorption_probability(m.stays_all, m.dim_stages, m.cfg)
 
 
+def stage_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return readings.stage_transition_matrix(_core(spark, folder).stays_all)
+
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    m = _core(spark, folder)
+    chances = predictive.stage_absorption_probability(m.stays_all, m.dim_stages, m.cfg)
+    return readings.sales_forecast(m.stays_all, chances, m.cfg)
+
+
 def approx_stay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return predictive.approx_stay_percentiles(_core(spark, folder).stays_all)
 
@@ -614,7 +645,6 @@ def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw table of the folder with its row count and column list, read in one job."""
     from functools import reduce
 
-    from pyspark.sql import functions as F
 
     raw = _raw(spark, folder)
     parts = [

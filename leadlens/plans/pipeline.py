@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT, Settings
-from leadlens.operators import profiling
+from leadlens.operators import kpis, profiling
+from leadlens.operators.kpis import Filters
 from leadlens.plans.model import FunnelModel
 from leadlens.sources.raw import RAW_SCHEMAS, RAW_TABLES, RawTables, read_table, table_path
 from leadlens.sources.storage import durable_dir, folders, path_exists
@@ -113,6 +114,7 @@ def fidelity_check(spark: SparkSession, folder: str, store: DatasetStore, datase
 
 def load_dataset(spark: SparkSession, folder: str, dataset_id: str, store: DatasetStore, names=RAW_TABLES) -> DataFrame:
     """Store every raw table unchanged under `dataset_id`, then verify counts and log it."""
+    store.log(dataset_id, "ingest", "started")
     counts = []
     refused = []
     for n in names:
@@ -145,6 +147,29 @@ def stored_raw(store: DatasetStore, dataset_id: str) -> RawTables:
     return RawTables(tables)
 
 
+def newest_ready(store: DatasetStore) -> str:
+    """The dataset whose load began last among those whose phases all finished after that."""
+    if not path_exists(store.spark, f"{store.root}/load_log"):
+        raise PipelineError("no dataset is stored")
+    log = store.spark.read.parquet(f"{store.root}/load_log")
+    began = log.where("phase = 'ingest' and status = 'started'").groupBy("dataset_id").agg(F.max("at").alias("began"))
+    done = log.where("status = 'ready'").join(began, "dataset_id").where("at >= began")
+    ready = done.groupBy("dataset_id", "began").agg(F.count_distinct("phase").alias("phases"))
+    found = ready.where(F.col("phases") == len(PHASES)).orderBy(F.desc("began"), "dataset_id").first()
+    if found is None:
+        raise PipelineError("no dataset is ready")
+    return found.dataset_id
+
+
+def stored_sections(store: DatasetStore, dataset_id: str, filters: Filters, cfg: Settings = DEFAULT) -> dict[str, DataFrame]:
+    """Every dashboard section by name, from a dataset's stored facts alone."""
+    names = ("fct_leads", "fct_stays", "fct_tool_calls", "dim_team")
+    missing = [name for name in names if not store.has_dataset("model", name, dataset_id)]
+    if missing:
+        raise PipelineError(f"dataset {dataset_id} has no stored {', '.join(missing)}")
+    return kpis.panel_sections(*[store.read("model", name, dataset_id) for name in names], filters, cfg)
+
+
 # ---- profile ------------------------------------------------------------------------------
 
 
