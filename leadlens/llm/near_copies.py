@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.llm.components import connected_components
+from leadlens.llm.components import connected_components, partial_components
 from leadlens.llm.tables import stored
 from leadlens.llm.text import LOWER, chunks, mix, string_bytes, window_hashes, words_of
 
@@ -94,6 +94,7 @@ def _signature_mapper(size: int, bands: int, rows: int):
                     digest = np.stack([np.add.reduceat(values, starts), np.add.reduceat(mix(values), starts)], axis=1)
                     found = minima(values, ends, family)
                     grouped = found.reshape(len(found), bands, rows).astype(np.uint64)
+                    found = found.astype(np.uint16)  # the low bits tell minima apart
                     band = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(found), bands)).copy()
                     for r in range(rows):
                         band = mix(band * np.uint64(0x100000001B3) + grouped[:, :, r])
@@ -138,7 +139,7 @@ def _agreement(kind: str):
             keep = []
             for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 if kind == "signature":
-                    keep.append(bool(np.mean(np.frombuffer(a, np.uint32) == np.frombuffer(b, np.uint32)) >= least))
+                    keep.append(bool(np.mean(np.frombuffer(a, np.uint16) == np.frombuffer(b, np.uint16)) >= least))
                 else:
                     x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
                     if len(x) > len(y):
@@ -192,12 +193,13 @@ def near_copies(
     )
     named = signed.where("doc_id is not null and set_key is not null")
     classes = named.groupBy("set_key").agg(F.min("doc_id").alias("id"))
-    own = named.join(classes, "set_key").where("doc_id = id")
-    members = own.select("id", F.explode("buckets").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"), "buckets")
-    links = _links(source, own, members, shingle_words, similarity_percent)
-    # ids that repeat with different texts tie their classes together
+    in_bucket = named.select("doc_id", "set_key", F.explode("buckets").alias("bucket"))
+    set_hash = F.xxhash64("set_key")
+    shared = in_bucket.groupBy("bucket").agg(F.min(set_hash).alias("a"), F.max(set_hash).alias("b")).where("a != b")
+    met = stored(in_bucket.join(shared.select("bucket"), "bucket"), "met")
+    members = stored(met.join(classes, "set_key").select("id", "bucket").distinct(), "buckets")
+    links = _links(source, signed, members, shingle_words, similarity_percent)
+    # equal sets, and ids that repeat with different texts, which tie their classes together
     repeated = named.join(classes, "set_key").where("doc_id != id").select(F.col("doc_id").alias("u"), F.col("id").alias("v"))
     component = connected_components(links.union(repeated) if links is not None else repeated)
     found = signed.select("doc_id", "n_shingles").join(
@@ -212,14 +214,15 @@ def near_copies(
 
 
 def _links(
-    source: DataFrame, own: DataFrame, members: DataFrame, shingle_words: int, hundredths: int
+    source: DataFrame, signed: DataFrame, members: DataFrame, shingle_words: int, hundredths: int
 ) -> DataFrame | None:
     """Links that make the same components as all links between classes in a common bucket."""
     n_members = members.count()
     if not n_members:
         return None
     ids = members.select("id").distinct()
-    signatures = stored(own.select("id", "signature").join(ids, "id"), "candidates")
+    signatures = signed.select(F.col("doc_id").alias("id"), "signature").where("signature is not null")
+    signatures = stored(signatures.join(ids, "id"), "candidates")
     texts = source.withColumnRenamed("doc_id", "id").join(ids, "id")
     sets = stored(texts.mapInArrow(_set_mapper(shingle_words), "id long, shingles binary").where("length(shingles) > 0"), "sets")
     placed, links, step, before = members.withColumn("component", F.col("id")), None, 0, float("inf")
@@ -243,7 +246,7 @@ def _links(
         links = found if links is None else links.union(found)
         if last:
             return links
-        component = connected_components(links).withColumnRenamed("node", "id")
+        component = partial_components(links).withColumnRenamed("node", "id")
         placed = stored(
             members.join(component, "id", "left").select("id", "bucket", F.coalesce("component", "id").alias("component")),
             "placed",
