@@ -342,8 +342,6 @@ class _Sections:
         return kpis.kpi_channel_month(self.pop, self.m.cut, self.m.cfg)
 
     def cutoff_month(self):
-        from pyspark.sql import functions as F
-
         ctx = kpis.kpi_context(self.m.fct_leads, self.m.cfg)
         return ctx.select(F.date_format("cutoff", "yyyy-MM")).scalar()
 
