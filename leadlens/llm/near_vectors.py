@@ -1,12 +1,10 @@
-"""Near-duplicate vectors by small-world graphs.
+"""Near-duplicate vectors by cosine.
 
-The vectors of a label are dealt over shards of bounded size. Each shard builds a hierarchical
-navigable small-world graph (see `vector_graph`), and every vector of the label is searched in
-every shard. A beam that is full of links is widened until it isn't, up to the whole shard, and
-the links of a part of the queries are counted by brute force: if the graph has missed any,
-all beams are widened. Cosines are checked in double precision.
+The vectors of a label are dealt over shards of bounded size, and every vector of the label is
+compared with all of every shard, in double precision. Within a shard one matrix product costs
+less than a search in an index, and it misses no link.
 
-Equal vectors are searched once. Links aren't sent on one by one: a shard gives for each
+Equal vectors are compared once. Links aren't sent on one by one: a shard gives for each
 vector the number of its links and one tie to the group that it belongs to.
 """
 
@@ -19,12 +17,9 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.components import connected_components
 from leadlens.llm.tables import stored
-from leadlens.llm.vector_graph import Graph
 
-#: Vectors in a shard and queries that meet it in one group, about; queries searched at once.
+#: Vectors in a shard and queries that meet it in one group, about; queries compared at once.
 SHARD, QUERIES, TOGETHER = 4096, 16_384, 1024
-#: Width of the first beams, one in so many queries that is audited, and the recall to reach.
-BEAM, AUDIT, RECALL = 24, 16, 0.995
 
 
 def join_groups(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -41,34 +36,12 @@ def join_groups(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 def shard_links(vectors: np.ndarray, queries: np.ndarray, least: float):
     """Links (query, vector) between unit vectors, block by block of queries."""
-    graph, width = Graph(vectors), min(BEAM, len(vectors))
     for start in range(0, len(queries), TOGETHER):
-        block = queries[start : start + TOGETHER]
-        sample = np.arange(start // TOGETHER % AUDIT, len(block), AUDIT)
-        true = int(np.count_nonzero(block[sample] @ vectors.T >= least))
-        while True:
-            found: list[tuple[np.ndarray, np.ndarray]] = []
-            left, beam = np.arange(len(block)), width
-            while len(left):
-                if 4 * beam >= len(vectors):  # as wide as the shard: look at all of it
-                    a, b = np.nonzero(block[left] @ vectors.T >= least)
-                    found.append((left[a], b))
-                    break
-                near, score = graph.search(block[left], beam)
-                full = score[:, -1] >= least - 1e-3
-                a, k = np.nonzero((score >= least - 1e-3) & ~full[:, None])
-                b = near[a, k]
-                sure = np.einsum("ij,ij->i", block[left[a]], vectors[b]) >= least
-                found.append((left[a[sure]], b[sure]))
-                left, beam = left[full], 2 * beam
-            a, b = (np.concatenate(part) for part in zip(*found, strict=True))
-            if 4 * width >= len(vectors) or np.isin(a, sample).sum() >= RECALL * true:
-                break
-            width *= 2
+        a, b = np.nonzero(queries[start : start + TOGETHER] @ vectors.T >= least)
         yield a + start, b
 
 
-def _search(least: float):
+def _compare(least: float):
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         names = ["id", "links", "tie"]
         if not left.num_rows or not right.num_rows:
@@ -126,7 +99,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     asked = sized.select("label", "n", deal("blocks").alias("block"), every("shards").alias("shard"), "id", "v")
     held = sized.select("label", "n", every("blocks").alias("block"), deal("shards").alias("shard"), "id", "v", "copies")
     held = held.toDF(*held.columns)  # columns of their own, as both sides come from one table
-    found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(_search(least), "id long, links long, tie long")
+    found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(_compare(least), "id long, links long, tie long")
     found = stored(found, "ties")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     component = connected_components(found.select("id", "tie")).groupBy("node").agg(F.min("component").alias("component"))

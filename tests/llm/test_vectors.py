@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from leadlens.llm.near_vectors import near_vectors
+from leadlens.llm.near_vectors import near_vectors, shard_links
 from leadlens.llm.vector_search import largest_products
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -45,6 +45,17 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_pairs_are_linked_beside_a_large_group():
+    draw = np.random.default_rng(4)
+    group = draw.normal(size=32) + 0.1 * draw.normal(size=(1365, 32))
+    first = draw.normal(size=(1365, 32))
+    x = np.concatenate([group, first, first + 0.1 * draw.normal(size=first.shape)])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    found = {(int(p), int(q)) for a, b in shard_links(x, x, 0.93) for p, q in zip(a, b, strict=True) if 1365 <= p < 2730}
+    near = np.einsum("ij,ij->i", x[1365:2730], x[2730:]) >= 0.93
+    assert near.sum() > 1300 and all((k, k + 1365) in found for k in np.flatnonzero(near) + 1365)
+
+
 def test_search_equals_all_products(spark):
     rows = _vectors()
     whole = np.floor(np.array([r[1] for r in rows], np.float64) * 1024).astype(int)
