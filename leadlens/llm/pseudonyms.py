@@ -97,18 +97,26 @@ def _card(feistel: Feistel, match: re.Match) -> str | None:
 
 
 def _phone(feistel: Feistel, match: re.Match) -> str | None:
-    digits = re.sub(r"\D", "", match["national"])
-    if len(digits) == 10 and digits[0] not in "01" and digits[3] not in "01":
+    number = match["abroad"] or match["home"]
+    country, digits = re.sub(r"\D", "", match["country"] or "").removeprefix("00"), re.sub(r"\D", "", number)
+    if match["bare"] and not PHONE_WORD.search(match.string, max(0, match.start() - 24), match.start()):
+        return None
+    if country in ("", "1") and len(digits) == 10 and digits[0] not in "01" and digits[3] not in "01":
         # area and exchange codes begin with 2 to 9
         sizes = [8, 10, 10, 8, 10, 10, 10, 10, 10, 10]
         lowest = [2, 0, 0, 2, 0, 0, 0, 0, 0, 0]
         found = _mixed(feistel, "phone", [int(d) - m for d, m in zip(digits, lowest, strict=True)], sizes)
         new = "".join(str(d + m) for d, m in zip(found, lowest, strict=True))
-    elif 7 <= len(digits) <= 12 and match["country"]:
-        new = "".join(map(str, _mixed(feistel, "phone", [int(d) for d in digits], [10] * len(digits))))
+    elif match["local"] or match["bare"] or (country and 7 <= len(digits.removeprefix("0")) <= LONGEST.get(country, 12)):
+        # the 0 dialled only inside a country doesn't count, so both ways to write a number agree;
+        # what comes first tells the kind of number and stays
+        kept = digits.startswith("0") + (4 if country == "1" else 1)
+        rest = [int(d) for d in digits[kept:]]
+        kind = f"phone/{digits[:kept].removeprefix('0')}"
+        new = digits[:kept] + "".join(map(str, _mixed(feistel, kind, rest, [10] * len(rest))))
     else:
         return None
-    return (match["country"] or "") + _fill(match["national"], new)
+    return (match["country"] or "") + _fill(number, new)
 
 
 def _address(feistel: Feistel, match: re.Match) -> str | None:
@@ -171,6 +179,31 @@ def _key_id(feistel: Feistel, match: re.Match) -> str:
     return match[0][:4] + _letters(feistel, "key id", match[0][4:], (UPPER, DIGITS))
 
 
+#: Calling codes; digits of a number after some of them, at most.
+CALLING = r"(?>1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+LONGEST = {"1": 10, "33": 9, "34": 9, "49": 11}
+#: Words before a number that has neither a gap nor a prefix.
+PHONE_WORD = re.compile(r"\b(?:tel|tél|phone|call|fax|mobile?|móvil|handy|whatsapp|sms|telefon|teléfono|téléphone|portable|appele[rz]|llam[ae]r?)\b\W*(?:\w+\W+)?$", re.IGNORECASE)
+GAP = r"[ \u00a0\u202f.-]"
+#: Numbers as written inside France, Spain and Germany.
+LOCAL = "|".join(
+    [
+        rf"(?<!0\d{GAP})0[1-9](?P<pairs>{GAP}?)\d\d(?:(?P=pairs)\d\d){{3}}(?!(?P=pairs)\d)",
+        r"(?<!\d[ \u00a0\u202f])[6-9]\d\d(?P<threes>[ \u00a0\u202f-])\d{3}(?P=threes)\d{3}(?!\s?[€$£%])(?!(?P=threes)\d)",
+        rf"[6-9]\d\d(?P<twos>{GAP})\d\d(?P=twos)\d\d(?P=twos)\d\d",
+        rf"[89]\d(?P<mixed>{GAP})\d{{3}}(?P=mixed)\d\d(?P=mixed)\d\d",
+        r"(?:\(0[1-9]\d{1,4}\)|0[1-9]\d{1,4})[ \u00a0\u202f/-]{1,3}(?:\d{5,8}(?:-\d{1,5})?|\d{2,4}(?:[ \u00a0\u202f-]\d{2,4}){1,3})",
+        r"0[1-9]\d{8,10}",
+    ]
+)
+#: Numbers as written in North America.
+NORTH_AMERICA = r"\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{3}\.\d{3}\.\d{4}(?!\.\d)|\(?\d{2,4}\)?[ -]\d{3,4}[ -]?\d{3,4}"
+PHONE = (
+    rf"(?<![\w.+-])(?:(?P<country>(?:\+|00){CALLING}\)?[ \u00a0\u202f./-]?|1[ .-](?=\(?[2-9]\d\d\)?[ .-]?[2-9]\d\d[ .-]?\d{{4}}(?!\d)))"
+    r"(?P<abroad>\(?\d(?:[ \u00a0\u202f./()-]{0,3}\d){6,13})"
+    rf"|(?P<home>(?P<local>{LOCAL})(?![\w-])|(?P<bare>[2-9]\d{{8,9}})(?![\w-])|{NORTH_AMERICA}))(?![\w-])"
+)
+
 #: Kind of value, what it looks like, and how it is checked and mapped; earlier kinds go first.
 KINDS: list[tuple[str, str, Callable[[Feistel, re.Match], str | None]]] = [
     ("email", r"[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
@@ -181,9 +214,10 @@ KINDS: list[tuple[str, str, Callable[[Feistel, re.Match], str | None]]] = [
     ("social", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social),
     ("date", r"(?P<lead>\b(?:born|birth|dob|geboren|né|née|nacid[oa])\b[^\d\n]{0,20})(?P<date>\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})\b", _date),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)", _address),
-    ("phone", r"(?<![\w.+-])(?P<country>\+\d{1,3}[ -]?)?(?P<national>\(?\d{2,4}\)?[ -]\d{3,4}[ -]?\d{3,4})(?![\w-])", _phone),
+    ("phone", PHONE, _phone),
 ]
 MATCHERS = [(name, re.compile(pattern, re.IGNORECASE if name in ("secret", "date") else 0), change) for name, pattern, change in KINDS]
+LAST_GROUP = re.compile(r"(?<=\w)\W+\w+\W*$")
 MAYBE = re.compile(r"[0-9@]|(?i:passw|pwd|secret|token|api.?key)")
 
 
@@ -194,14 +228,20 @@ def replace_values(text: str, feistel: Feistel) -> tuple[str, int]:
         return text, 0
     taken: list[tuple[int, int, str]] = []
     for _, pattern, change in MATCHERS:
-        for match in pattern.finditer(text):
-            a, b = match.span()
-            if any(a < end and start < b for start, end, _ in taken):
-                continue
-            new = change(feistel, match)
-            if new is not None:
-                taken.append((a, b, new))
-                total += 1
+        at = 0
+        while match := pattern.search(text, at):
+            start, at = match.start(), match.start() + 1
+            while match:
+                a, b = match.span()
+                if not any(a < end and first < b for first, end, _ in taken):
+                    new = change(feistel, match)
+                    if new is not None:
+                        taken.append((a, b, new))
+                        total, at = total + 1, b
+                        break
+                # what follows a value can look like its last group
+                shorter = LAST_GROUP.search(text, a, b)
+                match = shorter and pattern.match(text, start, shorter.start())
     parts, at = [], 0
     for a, b, new in sorted(taken):
         parts += [text[at:a], new]

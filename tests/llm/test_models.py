@@ -61,6 +61,22 @@ def test_pseudonyms_keep_format_and_links(spark, odd_documents, no_documents):
     assert pseudonymise(no_documents, b"key").count() == 0
 
 
+def test_phone_and_account_numbers_are_found_in_all_their_forms():
+    # made-up personal data
+    feistel, digits = Feistel(b"key"), lambda text: re.sub(r"\D", "", text)
+    numbers = "+14155552671;415.555.2671;(415)555-2671;+33 1 23 45 67 89;01 23 45 67 89;0123456789;+34612345678;612 345 678;91 234 56 78"
+    for number in f"{numbers};030 1234567;0171/1234567;+49 (0)30 1234567;+44 20 7946 0958".split(";"):
+        new, n = replace_values(f"Reach me: {number}, 12 times", feistel)
+        assert n == 1 and number not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Reach me: {number}, 12 times")
+    for one, other in (("+33 1 23 45 67 89", "01 23 45 67 89"), ("+1 (415) 555-2671", "415.555.2671"), ("+49 30 1234567", "030 1234567")):
+        assert digits(replace_values(one, feistel)[0])[-8:] == digits(replace_values(other, feistel)[0])[-8:]
+    account = "ES91 2100 0418 4502 0005 1332"
+    new, n = replace_values(f"{account} BIC and {account} DE89 3704 0044 0532 0130 00", feistel)
+    assert n == 3 and account not in new and "0532" not in new and new[29:38] == " BIC and "
+    for clean in ("1 612 345 678 people", "612 345 678 €", "id 612345678", "01 02 03 04 05 06", "at 1700000000", "01-02-2020 10:30"):
+        assert replace_values(clean, feistel) == (clean, 0)
+
+
 def test_mix_reaches_its_weights(spark, odd_documents, no_documents):
     documents = spark.range(20_000).selectExpr(
         "id as doc_id", "string(id) as text", "case when id % 10 = 0 then null when id % 3 = 0 then 'b' else 'a' end as source"
