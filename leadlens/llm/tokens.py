@@ -3,7 +3,8 @@
 Byte-pair tokenizers split a text into pieces before they merge anything, and no piece of the
 vocabularies used here spans the gap between a word and the blank after it. So the ids of a
 text are those of its words one after another, and a word that was seen before need not be
-encoded again. Texts with runs of blanks, where that doesn't hold, are encoded whole.
+encoded again. Texts with runs of blanks or with the string of an added token such as
+<|endoftext|>, where that doesn't hold, are encoded whole.
 """
 
 from __future__ import annotations
@@ -48,12 +49,12 @@ class _Memo(dict):
 
 
 class TextEncoder:
-    """Encodes texts to little-endian 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian 32-bit ids, as the library does with add_special_tokens=False."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.bare = _Memo(self.whole, "")
         self.spaced = _Memo(self.whole, " ", self.bare)
 
@@ -63,6 +64,8 @@ class TextEncoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            return self.whole(text)
         first, *rest = text.split(" ")
         try:
             return self.bare[first] + b"".join(map(self.spaced.__getitem__, rest))

@@ -25,7 +25,6 @@ def _path(name):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_word_by_word_encoding_equals_the_whole(name):
     draw, library = random.Random(3), Tokenizer.from_file(_path(name))
-    library.encode_special_tokens = True
     parts = ["a", "Word", "b,", "it's", "\n", " ", "  ", "\t", ".", "\x1c", "é", "\xa0", "12", "!", "<|endoftext|>"]
     encode = encoder(tokenizer_definition(_path(name)))
     for text in ["", *("".join(draw.choices(parts, k=12)) for _ in range(3000))]:
@@ -33,6 +32,13 @@ def test_word_by_word_encoding_equals_the_whole(name):
         assert np.frombuffer(encode(text), np.uint32).tolist() == ids, repr(text)
 
 
+@pytest.mark.parametrize(("name", "n"), [("word_bpe_49k.json", 3), ("byte_bpe_50k.json", 4)])
+def test_added_tokens_in_a_text_keep_their_ids(name, n):
+    text = "a <|endoftext|> b"
+    ids = Tokenizer.from_file(_path(name)).encode(text, add_special_tokens=False).ids
+    assert len(ids) == n and np.frombuffer(encoder(tokenizer_definition(_path(name)))(text), np.uint32).tolist() == ids
+
+
 @pytest.mark.parametrize("n", [1, 7, 3000, entropy.STRETCH + 5])
 def test_coder_gives_symbols_back_and_starts_at_checkpoints(n):
     symbols = np.minimum(np.random.default_rng(n).zipf(1.4, n), 40_000).astype(np.uint32)
