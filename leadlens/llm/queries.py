@@ -12,6 +12,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlens.llm.fill_middle import document_digests, fill_in_middle
+from leadlens.llm.languages import fit_languages, identify_languages
 from leadlens.llm.mixing import mix_sources, tempered_weights
 from leadlens.llm.near_copies import near_copies
 from leadlens.llm.near_vectors import near_vectors
@@ -19,6 +21,7 @@ from leadlens.llm.packing import pack_documents
 from leadlens.llm.pseudonyms import pseudonymise
 from leadlens.llm.quality import fit_quality, score_quality
 from leadlens.llm.repeats import remove_repeats
+from leadlens.llm.resampling import resample_towards
 from leadlens.llm.tables import new_folder
 from leadlens.llm.token_files import read_tokens, write_tokens
 from leadlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -104,3 +107,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "passages",
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a third of the ids is held out from learning."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = identify_languages(documents, fit_languages(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark texts."""
+    return resample_towards(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine in ten documents rearranged for filling in the middle, as digests, with the text rebuilt from each."""
+    return document_digests(fill_in_middle(_table(spark, folder, "documents")))
