@@ -71,15 +71,22 @@ def scaled(found: np.ndarray) -> np.ndarray:
     return found / np.sqrt(np.maximum(1, found.sum(axis=1, keepdims=True)))
 
 
-def fit_kernel(found: np.ndarray, languages: list[str], landmarks: int = LANDMARKS) -> LanguageModel:
-    """One-versus-rest kernel ridge regression on presence vectors, with every k-th as landmark."""
+def _unpacked(bits: np.ndarray) -> np.ndarray:
+    return scaled(np.unpackbits(bits, axis=1).astype(np.float32))
+
+
+def fit_kernel(bits: np.ndarray, languages: list[str], landmarks: int = LANDMARKS) -> LanguageModel:
+    """One-versus-rest kernel ridge regression, with every k-th text as landmark.
+
+    `bits` holds the texts' presence vectors, eight slots to a byte.
+    """
     names = sorted(set(languages))
-    x = scaled(found)
-    marks = x[:: -(-len(x) // landmarks)]
+    marks = _unpacked(bits[:: -(-len(bits) // landmarks)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     solid = values > 1e-6 * values[-1]
     to_coordinates = vectors[:, solid] / np.sqrt(values[solid])
-    z = (x @ marks.T) @ to_coordinates
+    kernel = np.concatenate([_unpacked(bits[i : i + ROWS]) @ marks.T for i in range(0, len(bits), ROWS)])
+    z = kernel @ to_coordinates
     y = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
     # each language weighs the same, however many texts it has
     weight = 1 / np.array([languages.count(name) for name in names])[np.searchsorted(names, languages)] / len(names)
@@ -120,7 +127,7 @@ def fit_languages(documents: DataFrame, sample: int = SAMPLE, landmarks: int = L
     chosen = known.where(place < share[F.col("lang")]).dropDuplicates(["lang", "text"])
     rows = chosen.mapInArrow(bits, "lang string, bits binary").orderBy(F.xxhash64("bits"), "lang").toArrow()
     found = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(rows.num_rows, -1)
-    return fit_kernel(np.unpackbits(found, axis=1).astype(np.float32), rows.column(0).to_pylist(), landmarks)
+    return fit_kernel(found, rows.column(0).to_pylist(), landmarks)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -40,7 +40,7 @@ def test_summed_weights_equal_kernel_values(spark):
     for row, text in zip(found, texts, strict=True):
         grams = {text.encode()[k : k + n] for n in range(1, LONGEST + 1) for k in range(len(text.encode()) - n + 1)}
         assert 0.98 * len(grams) <= row.sum() <= len(grams)  # a few share a slot
-    model = fit_kernel(found, ["aa", "bb"] * 20, landmarks=40)
+    model = fit_kernel(np.packbits(found > 0, axis=1), ["aa", "bb"] * 20, landmarks=40)
     # with every text as a landmark, ridge regression in coordinates is regression on the kernel matrix
     kernel = (scaled(found) @ scaled(found).T).astype(np.float64)
     y = np.array([1.0, -1.0] * 20)
