@@ -25,13 +25,29 @@ def _path(name):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_word_by_word_encoding_equals_the_whole(name):
     draw, library = random.Random(3), Tokenizer.from_file(_path(name))
-    parts = ["a", "Word", "b,", "it's", "\n", " ", "  ", "\t", ".", "\x1c", "é", "\xa0", "12", "!", "<|endoftext|>"]
+    parts = ["a", "Word", "b,", "it's", "\n", " ", "  ", "\t", ".", "\x1c", "é", "\xa0", "12", "!", "Été", "\n", "'S", "<|endoftext|>"]
     encode = encoder(tokenizer_definition(_path(name)))
     for text in ["", *("".join(draw.choices(parts, k=12)) for _ in range(3000))]:
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encode(text), np.uint32).tolist() == ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_letter_before_a_mark_keeps_its_ids(name):
+    library, encode = Tokenizer.from_file(_path(name)), encoder(tokenizer_definition(_path(name)))
+    letters = [c for c in map(chr, range(0x2FA20)) if c.isalpha() and not 0x3400 <= ord(c) < 0xD7A4]
+    texts = [f"x{c}{mark} {c}{mark}b {c}e{c}" for c, mark in zip(letters, ",.;:!?" * len(letters), strict=False)]
+    for text, found in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(encode(text), np.uint32).tolist() == found.ids, repr(text)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_very_many_lines_without_blanks(name):
+    text = "\n".join(f"line{k % 700}" if k % 3 else "word," for k in range(100_000))
+    ids = Tokenizer.from_file(_path(name)).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder(tokenizer_definition(_path(name)))(text), np.uint32).tolist() == ids
+
+
 @pytest.mark.parametrize(("name", "n"), [("word_bpe_49k.json", 3), ("byte_bpe_50k.json", 4)])
 def test_added_tokens_in_a_text_keep_their_ids(name, n):
     text = "a <|endoftext|> b"
