@@ -19,7 +19,7 @@ from leadlens.llm.packing import pack_documents
 from leadlens.llm.pseudonyms import pseudonymise
 from leadlens.llm.quality import fit_quality, score_quality
 from leadlens.llm.queries import pseudonym_key
-from leadlens.llm.tables import stored
+from leadlens.llm.tables import marked, stored
 
 
 def _wrapped(documents: DataFrame, *more: str) -> DataFrame:
@@ -35,11 +35,17 @@ def keep_good_text(spark: SparkSession, documents: DataFrame, folder: str) -> Da
 def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its five-word shingles.
 
-    Of rows that repeat a doc_id one stays; rows without doc_id all stay.
+    Texts are told apart by doc_id and text, so different texts under one doc_id, or without any,
+    are documents of their own; of rows that repeat both, one stays.
     """
-    kept = near_copies(documents).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = documents.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(documents.columns)
-    return named.union(documents.where("doc_id is null"))
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    found = near_copies(documents.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text"))
+    verdicts = found.groupBy(F.col("doc_id").alias("key")).agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    verdicts = stored(verdicts, "verdicts")
+    # most documents resemble nothing and needn't be moved
+    checked = marked(rows, "key", verdicts.where("not kept or n > 1").select("key"))
+    chosen = checked.where("marked").join(verdicts.where("kept").select("key"), "key").dropDuplicates(["key"])
+    return checked.where("not marked").select("row.*").union(chosen.select("row.*"))
 
 
 def hide_personal_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -8,15 +8,16 @@ steps.
 
 No group is expanded into all its pairs. Equal sets are one class from the start. Within a
 bucket every class is first compared with one leader, and the links found join most classes
-into few components; only pairs that lie in different components are left, and new leaders
-are taken until those are few enough, or new leaders join no more of them; the rest is compared
-one by one. A pair inside one component
-needs no comparison, because it can't change the result.
+into few components. A pair inside one component needs no comparison, because it can't change
+the result. Of the rest, a set whose shingles are too often its own can't be similar enough to
+anything in its bucket and leaves it. New leaders are taken until few pairs are left, or they
+join no more of them; those are compared one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.llm.components import connected_components, partial_components
-from leadlens.llm.tables import stored
+from leadlens.llm.tables import marked, stored
 from leadlens.llm.text import LOWER, chunks, mix, string_bytes, window_hashes, words_of
 
 #: With 24 bands of 5 minima, two sets of similarity 0.8 share no bucket once in 14,000
@@ -161,9 +162,37 @@ def _similar(pairs: DataFrame, values: DataFrame, name: str, hundredths: int) ->
     return sides.select("u", "v", "a", "b").mapInArrow(lambda it: check(it, least, hundredths), pairs.schema)
 
 
-def _leader(step: int) -> Column:
-    """What a bucket's leader has least of: its id first, then a new random order each step."""
-    return F.struct((F.lit(0) if step == 0 else F.xxhash64("id", F.lit(step))).alias("h"), F.col("id"))
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, bounds = string_bytes(batch.column(1).cast(pa.binary()))
+        ids = np.repeat(batch.column(0).to_numpy(), np.diff(bounds) // 8)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(data.view(np.int64))], ["id", "shingle"])
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """How many shingles of each set no other of the sets has, where there are any: `id`, `own`."""
+    rows = sets.select("id", "shingles").mapInArrow(_shingle_rows, "id long, shingle long")
+    holders = rows.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+    return holders.groupBy("id").agg(F.count("*").alias("own"))
+
+
+def _open(placed: DataFrame) -> DataFrame:
+    """The members of buckets with more than one component, with the bucket's `pairs` still to be
+    compared, its `largest` component and the `smallest` size of a set."""
+    counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    buckets = counts.groupBy("bucket").agg(
+        ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.min("size").alias("smallest"),
+    )
+    return placed.join(stored(buckets.where("pairs > 0"), "open"), "bucket")
+
+
+def _able(placed: DataFrame, part: float) -> DataFrame:
+    """The members of open buckets whose common shingles could reach `part` of both sizes."""
+    for _ in range(2):  # what leaves a bucket may have been its smallest set
+        placed = _open(placed).where(F.col("common") >= part * (F.col("size") + F.col("smallest")) - 1e-6).select(placed.columns)
+    return placed
 
 
 def near_copies(
@@ -192,11 +221,12 @@ def near_copies(
         "signatures",
     )
     named = signed.where("doc_id is not null and set_key is not null")
-    classes = named.groupBy("set_key").agg(F.min("doc_id").alias("id"))
+    # written, so that a set that very many documents share can be split in the joins
+    classes = stored(named.groupBy("set_key").agg(F.min("doc_id").alias("id")), "classes")
     in_bucket = named.select("doc_id", "set_key", F.explode("buckets").alias("bucket"))
     set_hash = F.xxhash64("set_key")
     shared = in_bucket.groupBy("bucket").agg(F.min(set_hash).alias("a"), F.max(set_hash).alias("b")).where("a != b")
-    met = stored(in_bucket.join(shared.select("bucket"), "bucket"), "met")
+    met = stored(in_bucket.join(stored(shared.select("bucket"), "shared"), "bucket"), "met")
     members = stored(met.join(classes, "set_key").select("id", "bucket").distinct(), "buckets")
     links = _links(source, signed, members, shingle_words, similarity_percent)
     # equal sets, and ids that repeat with different texts, which tie their classes together
@@ -220,35 +250,46 @@ def _links(
     n_members = members.count()
     if not n_members:
         return None
-    ids = members.select("id").distinct()
-    signatures = signed.select(F.col("doc_id").alias("id"), "signature").where("signature is not null")
-    signatures = stored(signatures.join(ids, "id"), "candidates")
-    texts = source.withColumnRenamed("doc_id", "id").join(ids, "id")
+    ids = stored(members.select("id").distinct(), "ids")
+    signatures = signed.select(F.col("doc_id").alias("id"), "signature", F.col("n_shingles").alias("size"))
+    signatures = stored(signatures.where("signature is not null").join(ids, "id"), "candidates")
+    texts = marked(source.withColumnRenamed("doc_id", "id"), "id", ids).where("marked").drop("marked").join(ids, "id")
     sets = stored(texts.mapInArrow(_set_mapper(shingle_words), "id long, shingles binary").where("length(shingles) > 0"), "sets")
-    placed, links, step, before = members.withColumn("component", F.col("id")), None, 0, float("inf")
-    while True:
-        counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        left = counts.groupBy("bucket").agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"))
-        left = left.where("pairs > 0")
-        n_left = left.agg(F.sum("pairs").cast("double")).first()[0] or 0.0
+    # several sets of a repeated doc_id count with the smallest size and all their shingles
+    sizes = signatures.groupBy("id").agg(F.min("size").alias("size"), F.sum("size").alias("common"))
+    placed = stored(members.withColumn("component", F.col("id")).join(sizes, "id"), "placed")
+    part = hundredths / (100 + hundredths)  # of their summed sizes, two similar sets have in common
+    links, before = None, float("inf")
+    for step in count():
+        if step == 1:
+            own = _own_shingles(sets.join(_open(placed).select("id").distinct(), "id"))
+            common = F.col("common") - F.coalesce("own", F.lit(0))
+            placed = placed.join(own, "id", "left").withColumn("common", common).drop("own")
+        if step:
+            placed = stored(_able(placed, part), "placed")
+        open_ = stored(_open(placed), "open-members")
+        n_left = open_.select("bucket", "pairs").distinct().agg(F.sum("pairs")).first()[0]
         if not n_left:
             return links
-        open_ = placed.join(left.select("bucket"), "bucket")
-        last = n_left / 2 <= PAIRS_PER_MEMBER * n_members or n_left > 0.8 * before
+        last = n_left <= PAIRS_PER_MEMBER * n_members or n_left > 0.8 * before
         if last:
-            other = open_.select("bucket", F.col("id").alias("v"), F.col("component").alias("to"))
-            pairs = open_.join(other, "bucket").where("id > v and component != to")
+            # the largest component meets the others, but not itself
+            named = {name: f"v_{name}" for name in ("id", "component", "size", "common")}
+            other = open_.select("bucket", *named).withColumnsRenamed(named)
+            pairs = open_.where("component != largest").join(other, "bucket").where("component != v_component")
+            pairs = pairs.where(F.least("common", "v_common") >= part * (F.col("size") + F.col("v_size")) - 1e-6)
+            pairs = pairs.select(F.greatest("id", "v_id").alias("u"), F.least("id", "v_id").alias("v"))
         else:
-            first = open_.groupBy("bucket").agg(F.min(_leader(step)).alias("l"))
-            pairs = open_.join(first.select("bucket", F.col("l.id").alias("v")), "bucket").where("id != v")
-        pairs = pairs.select(F.col("id").alias("u"), "v").distinct()
-        found = stored(_similar(_similar(pairs, signatures, "signature", hundredths), sets, "shingles", hundredths), "links")
+            # the first leader is the smallest id, later ones have most of their shingles in common
+            order = F.struct((F.col("common") - F.col("size")) * -1, F.xxhash64("id", F.lit(step)), "id")
+            first = open_.groupBy("bucket").agg(F.min_by("id", order if step else "id").alias("v"))
+            pairs = open_.join(stored(first, "leaders"), "bucket").where("id != v").select(F.col("id").alias("u"), "v")
+        likely = _similar(pairs.distinct(), signatures, "signature", hundredths)
+        found = stored(_similar(likely, sets, "shingles", hundredths), "links")
         links = found if links is None else links.union(found)
         if last:
             return links
         component = partial_components(links).withColumnRenamed("node", "id")
-        placed = stored(
-            members.join(component, "id", "left").select("id", "bucket", F.coalesce("component", "id").alias("component")),
-            "placed",
-        )
-        step, before = step + 1, n_left
+        placed = placed.drop("component").join(component, "id", "left")
+        placed = stored(placed.withColumn("component", F.coalesce("component", "id")), "placed")
+        before = n_left
