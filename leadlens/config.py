@@ -34,9 +34,8 @@ class Settings:
     zone: str = "America/Santiago"
     # observation window for cohort conversion, in days
     window_days: int = 30
-    # stage that means a sale, and the terminal stage that means a loss
+    # stage that means a sale
     won_stage: str = "Ganado"
-    lost_stage: str = "Perdido"
     # assistant tool that hands a lead to a human seller
     handoff_tool: str = "transferir_a_humano"
     # sender kinds in the message log

@@ -2,7 +2,7 @@
 
 A payload only has content when it parses as a JSON object; arrays, scalars and truncated
 text hold no keys, and neither does text with single quotes or anything after the object.
-`is_json_object` is the validity test used throughout.
+Each text is parsed once: validity, keys and members all come from that one result.
 """
 
 from __future__ import annotations
@@ -10,37 +10,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of the text"
 
 
-def _holds_one(col: Column, kind: str) -> Column:
-    """True when the text is exactly one JSON value of a kind.
+def _object(col: Column, value: str = "string") -> Column:
+    """The members of a text that is exactly one JSON object, as a map; null for any other text.
 
-    The text is read as the only item of a list, so that nothing may follow the value.
+    The text is read as the first of two items of a list. A bracket or brace that closes too
+    early, or a further value, would hide or move the second.
     """
-    items = F.from_json(F.concat(F.lit("["), col, F.lit("]")), f"array<{kind}>", _STRICT)
-    return F.coalesce((F.size(items) == 1) & F.get(items, F.lit(0)).isNotNull(), F.lit(False))
+    items = F.from_json(F.concat(F.lit("["), col, F.lit(f',{{"{_END}":0}}]')), f"array<map<string,{value}>>", _STRICT)
+    return F.when((F.size(items) == 2) & F.map_contains_key(F.get(items, F.lit(1)), F.lit(_END)), F.get(items, F.lit(0)))
+
+
+def _is_array(col: Column) -> Column:
+    items = F.from_json(F.concat(F.lit("["), col, F.lit(f',["{_END}"]]')), "array<array<string>>", _STRICT)
+    closed = F.get(F.get(items, F.lit(1)), F.lit(0)) == _END
+    return F.coalesce((F.size(items) == 2) & closed & F.get(items, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def is_json_object(col: Column) -> Column:
     """True when the text is a valid JSON object; repeated keys are allowed."""
-    return _holds_one(col, "map<string,string>")
+    return _object(col).isNotNull()
 
 
 def top_level_keys(col: Column) -> Column:
     """Distinct top-level keys of an object, null when the text is not an object."""
-    return F.when(is_json_object(col), F.array_distinct(F.json_object_keys(col)))
+    return F.array_distinct(F.map_keys(_object(col)))
 
 
 def is_json_container(col: Column) -> Column:
     """True when the text parses as a JSON object or array (surrounding blanks allowed)."""
-    return is_json_object(col) | _holds_one(col, "array<string>")
-
-
-def path_with_content(col: Column, path: str) -> Column:
-    """Value at a JSON path as text, null when absent, JSON null or the text is no object."""
-    return F.when(is_json_object(col), F.get_json_object(col, path))
+    opening = F.regexp_extract(col, r"^[ \t\r\n]*([\[{])", 1)
+    found = F.when(opening == "{", is_json_object(col)).when(opening == "[", _is_array(col))
+    return F.coalesce(found, F.lit(False))
 
 
 def keep_members(col: Column, keys: list[str]) -> Column:
@@ -51,7 +55,5 @@ def keep_members(col: Column, keys: list[str]) -> Column:
     """
     if not keys:
         return F.lit(None).cast("string")
-    members = F.from_json(col, "map<string,variant>")
-    kept = F.map_filter(members, lambda k, v: k.isin(list(keys)))
-    text = F.to_json(kept)
-    return F.when(is_json_object(col) & (F.size(kept) > 0), text)
+    kept = F.map_filter(_object(col, "variant"), lambda k, v: k.isin(list(keys)))
+    return F.when(F.size(kept) > 0, F.to_json(kept))

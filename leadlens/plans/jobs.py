@@ -8,6 +8,8 @@ defaults so every job also runs with just (spark, folder).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -468,7 +470,9 @@ def quarantine_bad_rows(spark: SparkSession, folder: str, store: str | None = No
 
 
 def _dataset_id(folder: str) -> str:
-    return folder.rstrip("/").rsplit("/", 1)[-1] or "default"
+    """The folder's last name and a digest of its whole path, which folders of one name don't share."""
+    path = folder.rstrip("/")
+    return f"{path.rsplit('/', 1)[-1]}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
 
 def load_dataset(spark: SparkSession, folder: str, dataset_id: str | None = None, store: str | None = None) -> DataFrame:
@@ -507,17 +511,37 @@ def dataset_panel(
 ) -> DataFrame:
     """The whole panel from a stored dataset, the newest ready one by default.
 
-    `pipeline.stored_sections` gives the single KPIs. Where nothing is stored yet, the folder's
-    tables are first stored and modelled.
+    Without a store, the folder has one of its own, and its tables are stored and modelled there
+    first if that hasn't been done. A given store without a ready dataset is an error.
     """
-    st = pipeline.DatasetStore(spark, store)
-    if dataset_id is None and not pipeline.path_exists(spark, f"{st.root}/load_log"):
-        model_dataset(spark, folder, store=store)
-    ds = dataset_id or pipeline.newest_ready(st)
-    panel = kpis.kpi_panel(pipeline.stored_sections(st, ds, filters))
+    ds, sections = _stored_sections(spark, folder, dataset_id, store, filters)
+    panel = kpis.kpi_panel({name: sections[name] for name in kpis.SECTION_KEYS})
     return panel.select(F.lit(ds).alias("dataset_id"), *panel.columns)
 
 
+def dataset_kpi(
+    spark: SparkSession,
+    folder: str,
+    name: str = "kpi_summary",
+    dataset_id: str | None = None,
+    store: str | None = None,
+    filters: Filters = NO_FILTER,
+) -> DataFrame:
+    """One KPI by name, such as `kpi_demand` or `filter_options`, from a stored dataset."""
+    ds, sections = _stored_sections(spark, folder, dataset_id, store, filters)
+    return sections[name].select(F.lit(ds).alias("dataset_id"), "*")
+
+
+def _stored_sections(spark: SparkSession, folder: str, dataset_id: str | None, store: str | None, filters: Filters):
+    root = store or f"{pipeline.default_store(spark)}/panels/{_dataset_id(folder)}"
+    st = pipeline.DatasetStore(spark, root)
+    logged = pipeline.path_exists(spark, f"{st.root}/load_log")
+    if dataset_id is None and (not logged or store is None and not pipeline.ready_datasets(st).head(1)):
+        model_dataset(spark, folder, store=root)
+    ds = dataset_id or pipeline.newest_ready(st)
+    return ds, pipeline.stored_sections(st, ds, filters)
+
+
 def rerun_from_phase(
     spark: SparkSession, folder: str, phase: str | None = None, dataset_id: str | None = None, store: str | None = None
 ) -> DataFrame:

@@ -46,8 +46,8 @@ def default_store(spark: SparkSession) -> str:
 class DatasetStore:
     """Folder layout of stored raw tables, profile findings and model outputs.
 
-    Each dataset has a folder of its own for every table, named by its escaped id, so ids such
-    as `1` and `01` stay apart, and an empty table is stored as one.
+    Each table is a Spark table partitioned by `dataset_id`, whose partitions are written one by
+    one. Ids compare as text, so `1` and `01` stay apart, and an empty table is stored as one.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -56,7 +56,7 @@ class DatasetStore:
 
     def path(self, kind: str, name: str = "", dataset_id: str | None = None) -> str:
         parts = [self.root, kind, *([name] if name else [])]
-        return "/".join([*parts, *([f"id-{quote(dataset_id, safe='')}"] if dataset_id is not None else [])])
+        return "/".join([*parts, *([f"dataset_id={quote(dataset_id, safe='')}"] if dataset_id is not None else [])])
 
     def has_dataset(self, kind: str, name: str, dataset_id: str) -> bool:
         return path_exists(self.spark, self.path(kind, name, dataset_id) + "/_SUCCESS")
@@ -68,6 +68,12 @@ class DatasetStore:
     def read(self, kind: str, name: str, dataset_id: str) -> DataFrame:
         return self.spark.read.parquet(self.path(kind, name, dataset_id))
 
+    def read_all(self, kind: str, name: str) -> DataFrame:
+        """The rows of all datasets, each with its `dataset_id`."""
+        path = self.path(kind, name)
+        columns = self.spark.read.parquet(path).drop("dataset_id").schema
+        return self.spark.read.schema(columns.add("dataset_id", "string")).parquet(path)
+
     def write(self, df: DataFrame, kind: str, name: str, dataset_id: str) -> None:
         df.write.mode("overwrite").parquet(self.path(kind, name, dataset_id))
 
@@ -147,27 +153,39 @@ def stored_raw(store: DatasetStore, dataset_id: str) -> RawTables:
     return RawTables(tables)
 
 
-def newest_ready(store: DatasetStore) -> str:
-    """The dataset whose load began last among those whose phases all finished after that."""
-    if not path_exists(store.spark, f"{store.root}/load_log"):
-        raise PipelineError("no dataset is stored")
+def ready_datasets(store: DatasetStore) -> DataFrame:
+    """Datasets whose phases all finished after their last load `began`."""
     log = store.spark.read.parquet(f"{store.root}/load_log")
     began = log.where("phase = 'ingest' and status = 'started'").groupBy("dataset_id").agg(F.max("at").alias("began"))
     done = log.where("status = 'ready'").join(began, "dataset_id").where("at >= began")
-    ready = done.groupBy("dataset_id", "began").agg(F.count_distinct("phase").alias("phases"))
-    found = ready.where(F.col("phases") == len(PHASES)).orderBy(F.desc("began"), "dataset_id").first()
+    phases = done.groupBy("dataset_id", "began").agg(F.count_distinct("phase").alias("phases"))
+    return phases.where(F.col("phases") == len(PHASES)).select("dataset_id", "began")
+
+
+def newest_ready(store: DatasetStore) -> str:
+    """The ready dataset whose load began last."""
+    if not path_exists(store.spark, f"{store.root}/load_log"):
+        raise PipelineError("no dataset is stored")
+    found = ready_datasets(store).orderBy(F.desc("began"), "dataset_id").first()
     if found is None:
         raise PipelineError("no dataset is ready")
     return found.dataset_id
 
 
 def stored_sections(store: DatasetStore, dataset_id: str, filters: Filters, cfg: Settings = DEFAULT) -> dict[str, DataFrame]:
-    """Every dashboard section by name, from a dataset's stored facts alone."""
-    names = ("fct_leads", "fct_stays", "fct_tool_calls", "dim_team")
+    """Every section of the dashboard and every single KPI by name, from a dataset's stored facts alone."""
+    names = ("fct_leads", "fct_stays", "fct_tool_calls", "dim_team", "fct_appointments")
     missing = [name for name in names if not store.has_dataset("model", name, dataset_id)]
     if missing:
         raise PipelineError(f"dataset {dataset_id} has no stored {', '.join(missing)}")
-    return kpis.panel_sections(*[store.read("model", name, dataset_id) for name in names], filters, cfg)
+    leads, stays, calls, team, appointments = (store.read("model", name, dataset_id) for name in names)
+    sections = kpis.panel_sections(leads, stays, calls, team, filters, cfg)
+    population = kpis.filter_population(leads, filters)
+    return sections | {
+        "kpi_demand": kpis.kpi_demand(population),
+        "kpi_no_show": kpis.kpi_no_show(population, appointments),
+        "filter_options": kpis.filter_options(leads, team),
+    }
 
 
 # ---- profile ------------------------------------------------------------------------------

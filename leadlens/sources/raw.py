@@ -78,9 +78,6 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
-# Small dimensions that do not grow with the data volume; safe to broadcast once checked.
-DIMENSION_TABLES: tuple[str, ...] = ("funnels", "funnel_stages", "team_members", "ad_catalog")
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"

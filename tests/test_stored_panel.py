@@ -18,15 +18,28 @@ def test_stored_panel_equals_the_one_from_raw_tables(spark):
     rows = lambda df: sorted((r.section, r.row_key, r.metric, r.value if r.value is None else round(r.value, 6)) for r in df.collect())
     assert rows(jobs.dataset_panel(spark, src, store=store)) == rows(jobs.kpi_panel(spark, src))
     st = pipeline.DatasetStore(spark, store)
-    assert pipeline.newest_ready(st) == "sf0.001"
+    first = pipeline.newest_ready(st)
+    assert first.startswith("sf0.001-")
     jobs.load_dataset(spark, src, "later", store)  # loaded, but neither profiled nor modelled
-    assert pipeline.newest_ready(st) == "sf0.001"
+    assert pipeline.newest_ready(st) == first
+    assert {r.dataset_id for r in st.read_all("raw", "funnels").select("dataset_id").distinct().collect()} == {first, "later"}
     ads = Filters(channel=("ad",))
-    assert rows(jobs.dataset_panel(spark, "no such folder", "sf0.001", store, ads)) == rows(jobs.kpi_panel(spark, src, ads))
+    assert rows(jobs.dataset_panel(spark, "no such folder", first, store, ads)) == rows(jobs.kpi_panel(spark, src, ads))
+    demand = jobs.dataset_kpi(spark, "no such folder", "kpi_demand", first, store, ads).drop("dataset_id")
+    assert sorted(demand.collect(), key=str) == sorted(jobs.kpi_demand(spark, src, ads).collect(), key=str)
+    assert jobs.dataset_kpi(spark, src, "filter_options", first, store).count() == jobs.filter_options(spark, src).count()
     with pytest.raises(pipeline.PipelineError):
         jobs.dataset_panel(spark, src, "later", store)
 
 
+def test_the_folders_own_store_is_filled_when_a_load_alone_was_logged(spark, monkeypatch):
+    monkeypatch.setattr(pipeline, "default_store", lambda spark, root=tempfile.mkdtemp(prefix="store-", dir="/tmp"): root)
+    src = folder("sf0.001")
+    jobs.load_dataset(spark, src)
+    jobs.load_dataset(spark, src, store=f"{pipeline.default_store(spark)}/panels/{jobs._dataset_id(src)}")
+    assert jobs.dataset_panel(spark, src).count() == jobs.kpi_panel(spark, src).count()
+
+
 STAYS = "funnel string, stage string, left_to string, is_current boolean, is_terminal boolean, days double"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from leadlens.functions.jsonx import is_json_container, is_json_object
+from leadlens.functions.jsonx import is_json_container, is_json_object, top_level_keys
 from leadlens.functions.times import is_instant_text
 from leadlens.operators import profiling, readings, staging
 from leadlens.operators.diff import require_agreement
@@ -83,3 +83,13 @@ def test_answers_of_a_lead_with_most_messages(spark):
     )
     found = handoff_response(calls, messages).collect()
     assert [(r.contact_id, round(r.hours_to_answer * 60)) for r in found] == [(1, 1)]
+
+
+def test_nothing_may_follow_a_json_value(spark):
+    # made-up texts in which a bracket or brace closes too early, or a second value follows
+    bad = ['{"a": 1}] xyz', '{"a": 1}} xyz', '{"a": 1},{"b": 2}', '{"a": 1},"b": 2', '[1]] xyz', "[1],[2]", '{"a": 1}]', "[1]}", "{", "["]
+    good = ['{"a": 1}', ' {"a": [1, {"b": null}]}\n', "{}", "[]", "[1, [2]]", '{"a": 1, "a": 2}', '[{"a": "]"}]']
+    rows = spark.createDataFrame([(v, v in good) for v in bad + good], "v string, good boolean")
+    found = rows.select("v", "good", is_json_container(F.col("v")).alias("c"), top_level_keys(F.col("v")).alias("k")).collect()
+    assert [r.v for r in found if r.c != r.good] == []
+    assert {r.v: r.k for r in found if r.k is not None} == {v: ["a"] if '"a"' in v else [] for v in good if v.strip()[0] == "{"}
