@@ -41,6 +41,7 @@ class Settings:
     # sender kinds in the message log
     seller_kind: str = "vendedor"
     assistant_kind: str = "asistente"
+    client_kind: str = "cliente"
     # channel names used by the mart and the KPIs
     paid_channel: str = "ad"
     organic_channel: str = "organico"
@@ -66,6 +67,11 @@ class Settings:
     fk_overlap: float = 0.50
     json_key_share: float = 0.01
     json_parse_share: float = 0.9
+    # metrics to be judged by their natural grouper: table, metric, grouper
+    declared_metrics: tuple[tuple[str, str, str], ...] = (
+        ("tool_calls", "duration_ms", "tool_name"),
+        ("tool_calls", "success", "tool_name"),
+    )
     # sampling used by the Bernoulli sampler
     sample_above_rows: int = 200_000
     sample_target_rows: int = 120_000

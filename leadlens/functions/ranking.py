@@ -64,3 +64,40 @@ def ranged_row_number(
     if total is not None:
         result = result.withColumn(total, F.col("_tot"))
     return result.drop("_tb", "_local", "_off", "_tot")
+
+
+def with_previous(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    order: Sequence[Column],
+    columns: Sequence[str],
+    number: str = "number",
+    previous: str = "previous",
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Number the rows of each key and give each the values of the row before it.
+
+    `order` is a total order whose first element sorts by `time_col`, nulls last. `previous` is a
+    struct of `columns`, null for a key's first row. Only the last row of each time bucket is
+    carried over to the next bucket, so a key with very many rows stays spread over the tasks.
+    """
+    bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000))
+    local = Window.partitionBy(key, "_tb").orderBy(*order)
+    row = F.struct(*columns)
+    numbered = (
+        df.withColumn("_tb", F.coalesce(bucket, F.lit(_LAST)))
+        .withColumn("_local", F.row_number().over(local))
+        .withColumn("_before", F.lag(row).over(local))
+    )
+    buckets = numbered.groupBy(key, "_tb").agg(F.count(F.lit(1)).alias("_n"), F.max_by(row, "_local").alias("_last"))
+    in_order = Window.partitionBy(key).orderBy("_tb")
+    offsets = buckets.select(
+        key,
+        "_tb",
+        F.coalesce(F.sum("_n").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.lag("_last").over(in_order).alias("_carried"),
+    )
+    joined = numbered.join(offsets, [key, "_tb"])
+    joined = joined.withColumn(number, F.col("_local") + F.col("_off")).withColumn(previous, F.coalesce("_before", "_carried"))
+    return joined.drop("_tb", "_local", "_before", "_off", "_carried")

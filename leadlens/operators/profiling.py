@@ -18,7 +18,7 @@ in Spark aggregations with map-side combining.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -695,3 +695,26 @@ def bernoulli_sample(df: DataFrame, seed: int, cfg: Settings = DEFAULT) -> DataF
     kept = df.where(h < F.lit(int(fraction * buckets)))
     n_kept = kept.agg(F.count(F.lit(1)).alias("k"))
     return kept.withColumn("scale", F.lit(float(n)) / n_kept.scalar())
+
+
+def declared_metric_signal(
+    tables: Mapping[str, DataFrame], metrics: Sequence[tuple[str, str, str]] | None = None, cfg: Settings = DEFAULT
+) -> DataFrame:
+    """How much each declared metric varies between the groups of its grouper, with a verdict.
+
+    `metrics` lists (table, metric column, grouper column). Every pair is judged, whatever profiling
+    takes its columns for; a metric without values or variation gives no row.
+    """
+    observed = []
+    for table, metric, grouper in dict.fromkeys(metrics or cfg.declared_metrics):
+        observed.append(
+            tables[table].select(
+                F.lit(f"{table}.{metric}").alias("target"),
+                F.lit(grouper).alias("grouper"),
+                F.col(grouper).cast("string").alias("group"),
+                F.col(metric).cast("double").alias("value"),
+            )
+        )
+    found = eta_squared(reduce(DataFrame.unionByName, observed), ["target", "grouper"], "group", "value").where("eta2 is not null")
+    verdict = F.when(F.col("eta2") < cfg.eta2_low, "sin_informacion").when(F.col("eta2") >= cfg.eta2_high, "redundante")
+    return found.select("target", "grouper", F.round("eta2", 8).alias("eta2"), verdict.otherwise("informativa").alias("verdict"))

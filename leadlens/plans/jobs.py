@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT, Settings
 from leadlens.operators import attribution as attr
-from leadlens.operators import contracts, diff, exports, kpis, predictive, profiling, readings, staging
+from leadlens.operators import contracts, diff, exports, journeys, kpis, predictive, profiling, readings, staging
 from leadlens.operators.kpis import NO_FILTER, Filters
 from leadlens.plans import pipeline
 from leadlens.streaming import jobs as streaming
@@ -479,6 +479,32 @@ def load_dataset(spark: SparkSession, folder: str, dataset_id: str | None = None
     return pipeline.load_dataset(spark, folder, dataset_id or _dataset_id(folder), pipeline.DatasetStore(spark, store))
 
 
+def ingest_any_source(spark: SparkSession, folder: str, dataset_id: str | None = None, store: str | None = None) -> DataFrame:
+    """Store and profile every table of a folder, described or not; one row per column.
+
+    Without a store, the folder has one of its own, apart from the datasets that the model reads.
+    """
+    root = store or f"{pipeline.default_store(spark)}/sources/{_dataset_id(folder)}"
+    found = pipeline.ingest_any_source(spark, folder, dataset_id or _dataset_id(folder), pipeline.DatasetStore(spark, root))
+    return found.select("table_name", "position", "column_name", "kind", "rows")
+
+
+def declared_metric_signal(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.declared_metric_signal(_raw(spark, folder).tables)
+
+
+def dataset_compare(
+    spark: SparkSession, older: str, newer: str, store: str | None = None, filters: Filters = NO_FILTER
+) -> DataFrame:
+    """What changed in the dashboard between two stored datasets."""
+    st = pipeline.DatasetStore(spark, store)
+    panels = []
+    for dataset_id in (older, newer):
+        sections = pipeline.stored_sections(st, dataset_id, filters)
+        panels.append(kpis.kpi_panel({name: sections[name] for name in kpis.SECTION_KEYS}))
+    return diff.compare_panels(*panels)
+
+
 def fidelity_check(spark: SparkSession, folder: str, dataset_id: str | None = None, store: str | None = None) -> DataFrame:
     ds = dataset_id or _dataset_id(folder)
     st = pipeline.DatasetStore(spark, store)
@@ -608,6 +634,51 @@ def stream_daily_messages(spark: SparkSession, folder: str, store: str | None =
     return streaming.stored_daily_messages(spark, path)
 
 
+def stream_unanswered_handoffs(spark: SparkSession, folder: str, store: str | None = None, limit_hours: int = 24) -> DataFrame:
+    path = _stream_store(spark, folder, "handoffs", store)
+    streaming.stream_unanswered_handoffs(spark, folder, path)
+    return streaming.unanswered_handoffs(spark, path, limit_hours)
+
+
+# ---- journeys -------------------------------------------------------------------------------
+
+
+def lead_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return journeys.lead_timeline(
+        m.raw["contacts"], m.raw["campaign_contacts"], m.clean_messages, m.fct_tool_calls, m.fct_appointments, m.fct_transitions
+    )
+
+
+def _last_move(m: FunnelModel):
+    return m.fct_transitions.agg(F.max("occurred_at")).scalar()
+
+
+def conversion_by_lead_age(spark: SparkSession, folder: str, step_days: int = 30) -> DataFrame:
+    m = _core(spark, folder)
+    return journeys.conversion_by_lead_age(m.fct_leads, _last_move(m), step_days)
+
+
+def stage_load_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    m = _core(spark, folder)
+    return journeys.stage_load_by_day(m.stays_all, _last_move(m), m.cfg)
+
+
+def reply_times(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return journeys.reply_times(m.clean_messages, m.cfg)
+
+
+def phrase_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    m = _core(spark, folder)
+    return journeys.phrase_conversion(m.raw["messages"], m.fct_leads)
+
+
+def channel_credit(spark: SparkSession, folder: str) -> DataFrame:
+    m = _core(spark, folder)
+    return journeys.channel_credit(m.fct_leads, m.fct_touchpoints)
+
+
 # ---- forward-looking readings ---------------------------------------------------------------
 
 

@@ -9,6 +9,7 @@ a folder inside `spark.checkpoint.dir`.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from leadlens.config import DEFAULT, Settings
 from leadlens.operators import kpis, profiling
 from leadlens.operators.kpis import Filters
 from leadlens.plans.model import FunnelModel
+from leadlens.sources import catalog
 from leadlens.sources.raw import RAW_SCHEMAS, RAW_TABLES, RawTables, read_table, table_path
 from leadlens.sources.storage import durable_dir, folders, path_exists
 
@@ -143,6 +145,30 @@ def load_dataset(spark: SparkSession, folder: str, dataset_id: str, store: Datas
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def ingest_any_source(spark: SparkSession, folder: str, dataset_id: str, store: DatasetStore, cfg: Settings = DEFAULT) -> DataFrame:
+    """Store, count and profile every table of a folder that nobody has described.
+
+    Returns one row per column with its kind, as profiled from the stored rows. Fails when a table's
+    stored rows differ in number from its source. The catalogue of the load is stored too.
+    """
+    store.log(dataset_id, "ingest", "started")
+    source = catalog.find_tables(spark, folder)
+    for name, table in source.items():
+        store.write(table, "raw", name, dataset_id)
+    stored = {name: store.read("raw", name, dataset_id) for name in source}
+    store.write(catalog.profile_columns(stored, cfg), "profile", "columns", dataset_id)
+    found = store.read("profile", "columns", dataset_id)
+    counts = [table.select(F.lit(name).alias("table_name")).groupBy("table_name").count() for name, table in source.items()]
+    expected = {r.table_name: r["count"] for r in reduce(DataFrame.union, counts).collect()}
+    loaded = {r.table_name: r.rows for r in found.select("table_name", "rows").distinct().collect()}
+    bad = sorted(name for name, rows in loaded.items() if rows != expected.get(name, 0))
+    if bad:
+        store.log(dataset_id, "ingest", "failed", f"row counts differ: {bad}")
+        raise PipelineError(f"row counts differ for {bad}")
+    store.log(dataset_id, "ingest", "ready")
+    return found
+
+
 def stored_raw(store: DatasetStore, dataset_id: str) -> RawTables:
     tables = {}
     for n in RAW_TABLES:

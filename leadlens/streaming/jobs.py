@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT, Settings
 from leadlens.operators import attribution as attr
-from leadlens.operators import staging, timeline
+from leadlens.operators import leads, staging, timeline
 from leadlens.sources.raw import RAW_SCHEMAS, table_path
 from leadlens.sources.storage import is_folder, materialize
-from leadlens.functions.times import local_date, parse_instant
+from leadlens.functions.times import elapsed_hours, local_date, parse_instant
 from leadlens.streaming.buckets import (
     BUCKET,
     append_new,
@@ -214,3 +214,63 @@ def daily_counts(spark: SparkSession, accepted_path: str, dropped_path: str, ids
 
 def stored_daily_messages(spark: SparkSession, store: str) -> DataFrame:
     return daily_counts(spark, f"{store}/accepted_log", f"{store}/dropped_log", "id bigint, day date, sender_kind string, _bucket int")
+
+
+# ---- hand-offs that nobody answers ----------------------------------------------------------
+
+
+def stream_unanswered_handoffs(
+    spark: SparkSession,
+    source_folder: str,
+    store: str,
+    cfg: Settings = DEFAULT,
+    buckets: int = 64,
+    max_files: int | None = None,
+    available_now: bool = True,
+):
+    """Follow both logs for leads handed to a human, each with its deadline and first answer.
+
+    A batch appends what it tells about hand-offs and answers, then writes the state of the leads it
+    touches anew; a lead's newest state counts. Facts are only ever added and taken as sets, so
+    redeliveries, late rows and a replayed batch (which overwrites its own files) change nothing.
+    `unanswered_handoffs` reads the alerts.
+    """
+    calls = table_stream(spark, source_folder, "tool_calls", max_files).where(F.col("tool_name") == cfg.handoff_tool)
+    messages = table_stream(spark, source_folder, "messages", max_files)
+    answer = F.when(F.col("sender_kind") == cfg.seller_kind, "answer").otherwise("other")
+    events = calls.select("contact_id", F.lit("handoff").alias("kind"), parse_instant(F.col("executed_at")).alias("at")).union(
+        messages.select("contact_id", answer.alias("kind"), parse_instant(F.col("sent_at")).alias("at"))
+    )
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        rows = materialize(batch.where("at is not null"))
+        part = lambda name: f"{store}/{name}/epoch={epoch_id}"
+        rows.where("kind != 'handoff'").agg(F.max("at").alias("latest")).write.mode("overwrite").parquet(part("clock"))
+        facts = with_bucket(rows.where("kind != 'other' and contact_id is not null").distinct(), "contact_id", buckets)
+        facts.write.mode("overwrite").partitionBy(BUCKET).parquet(part("facts"))
+        touched = facts.select("contact_id").distinct()
+        known = read_or_empty(spark, f"{store}/facts", f"contact_id long, kind string, at timestamp, epoch int, {BUCKET} int")
+        known = known.where(F.col(BUCKET).isin(touched_buckets(facts))).where(F.col("epoch") <= epoch_id)
+        known = known.join(touched, "contact_id", "left_semi").select("contact_id", "kind", "at").distinct()
+        state = leads.handoff_response(
+            known.where("kind = 'handoff'").select("contact_id", F.lit(cfg.handoff_tool).alias("tool"), F.col("at").alias("executed_at")),
+            known.where("kind = 'answer'").select(
+                "contact_id", F.lit(cfg.seller_kind).alias("sender_kind"), F.col("at").alias("sent_at"), F.unix_micros("at").alias("id")
+            ),
+            cfg,
+        )
+        state.select("contact_id", "escalated_at", "answered_at").write.mode("overwrite").parquet(part("handoffs"))
+
+    return _run(events, handle, f"{store}/_checkpoint_handoffs", available_now)
+
+
+def unanswered_handoffs(spark: SparkSession, store: str, limit_hours: int = 24) -> DataFrame:
+    """Leads whose hand-off wasn't answered within the limit, as far as the deadline has passed."""
+    states = spark.read.parquet(f"{store}/handoffs")
+    newest = states.groupBy("contact_id").agg(F.max_by(F.struct("escalated_at", "answered_at"), "epoch").alias("s")).select("contact_id", "s.*")
+    latest = spark.read.parquet(f"{store}/clock").agg(F.max("latest")).scalar()
+    due = F.col("escalated_at") + F.make_dt_interval(hours=F.lit(limit_hours))
+    late = F.col("answered_at").isNull() | (elapsed_hours(F.col("escalated_at"), F.col("answered_at")) >= limit_hours)
+    return newest.withColumn("due_at", due).where(late & (F.col("due_at") <= latest)).select(
+        "contact_id", "escalated_at", "due_at", "answered_at"
+    )
