@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,12 +84,14 @@ def _as_text(df: DataFrame, column: str) -> Column:
     return (F.unix_micros(value) if df.schema[column].dataType == T.TimestampType() else value).cast("string")
 
 
-def _unpivot_as_text(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in columns])
-        ).alias("_u")
-    ).select("_u.column_name", "_u.value")
+def _unpivot_digests(df: DataFrame, columns: list[str]) -> DataFrame:
+    """A 128-bit digest of every non-null value, so that long texts are never shuffled."""
+    value = lambda c: _as_text(df, c)
+    digests = [
+        F.struct(F.lit(c).alias("column_name"), F.xxhash64(value(c)).alias("a"), F.xxhash64(F.lit(c), value(c)).alias("b"), value(c).isNotNull().alias("known"))
+        for c in columns
+    ]
+    return df.select(F.inline(F.array(*digests))).where("known").drop("known")
 
 
 def table_column_stats(table: str, df: DataFrame) -> DataFrame:
@@ -106,10 +108,8 @@ def table_column_stats(table: str, df: DataFrame) -> DataFrame:
         ).alias("_c"),
     ).select("n_rows", "_c.column_name", "_c.n_non_null")
     distinct = (
-        _unpivot_as_text(df, cols)
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.lit(1).alias("_one"))
+        _unpivot_digests(df, cols)
+        .distinct()
         .groupBy("column_name")
         .agg(F.count(F.lit(1)).alias("n_distinct"))
     )
@@ -290,70 +290,41 @@ def rule_a_global(
     return _union(frames, spark, FINDING_SCHEMA)
 
 
+def _by_group(df: DataFrame, groupers: list[str], values: list[Column]) -> DataFrame:
+    """Each row once per grouper, as `grp` and its value `gval`, with values `v0`, `v1`, …"""
+    groups = F.array(*[F.struct(F.lit(g).alias("grp"), F.col(g).cast("string").alias("gval")) for g in groupers])
+    return df.select(F.inline(groups), *[value.alias(f"v{i}") for i, value in enumerate(values)])
+
+
 def _filler_for_table(
     t: str, df: DataFrame, columns: list[str], groupers: list[str], cfg: Settings
 ) -> DataFrame | None:
-    pairs = [(c, g) for c in columns for g in groupers if c != g]
-    if not pairs:
+    if not any(c != g for c in columns for g in groupers):
         return None
-    # one row per (input row, column, grouper) with a non-null column value
-    long = (
-        df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(c).alias("col"),
-                            F.lit(g).alias("grp"),
-                            F.col(g).alias("gval"),
-                            F.col(c).alias("val"),
-                        )
-                        for c, g in pairs
-                    ]
-                )
-            ).alias("_p")
-        )
-        .select("_p.*")
-        .where(F.col("val").isNotNull())
-    )
-    keys = ["col", "grp", "gval"]
-    # min/max/count are algebraic, so partitions are combined map-side; distinct counts only
-    # need to be told apart as 1, 2 or more than 2
-    groups = long.groupBy(*keys).agg(
-        F.min("val").alias("mn"), F.max("val").alias("mx"), F.count(F.lit(1)).alias("n")
-    )
-    varying = groups.where(F.col("mn") != F.col("mx")).select(*keys, "mn", "mx")
-    third = long.alias("l").join(
-        F.broadcast(varying.alias("v")),
-        (F.col("l.col") == F.col("v.col"))
-        & (F.col("l.grp") == F.col("v.grp"))
-        & F.col("l.gval").eqNullSafe(F.col("v.gval")),
+    # values only need to be told apart, so their hashes stand for them
+    rows = _by_group(df, groupers, [F.when(F.col(c).isNotNull(), F.xxhash64(c)) for c in columns])
+    some = range(len(columns))
+    extremes = rows.groupBy("grp", "gval").agg(
+        *[F.struct(F.count(f"v{i}").alias("n"), F.min(f"v{i}").alias("mn"), F.max(f"v{i}").alias("mx")).alias(f"e{i}") for i in some]
     )
-    many = (
-        third.where((F.col("l.val") != F.col("v.mn")) & (F.col("l.val") != F.col("v.mx")))
-        .select(F.col("v.col").alias("col"), F.col("v.grp").alias("grp"), F.col("v.gval").alias("gval"))
-        .groupBy(*keys)
-        .agg(F.lit(True).alias("many"))
+    extremes = extremes.select(F.col("grp").alias("_grp"), F.col("gval").alias("_gval"), *[f"e{i}" for i in some])
+    met = rows.join(extremes, (F.col("grp") == F.col("_grp")) & F.col("gval").eqNullSafe(F.col("_gval")))
+    # a value between the extremes is a third one
+    found = met.groupBy("grp", "gval").agg(
+        *[
+            F.struct(
+                F.first(f"e{i}").alias("e"),
+                F.max((F.col(f"v{i}") > F.col(f"e{i}.mn")) & (F.col(f"v{i}") < F.col(f"e{i}.mx"))).alias("third"),
+            ).alias(f"f{i}")
+            for i in some
+        ]
     )
+    per_column = F.array(*[F.struct(F.lit(c).alias("col"), F.col(f"f{i}.e").alias("e"), F.col(f"f{i}.third").alias("third")) for i, c in enumerate(columns)])
+    distinct = F.when(F.col("e.mn") == F.col("e.mx"), 1).when(F.col("third"), 3).otherwise(2)
     classified = (
-        groups.alias("g")
-        .join(
-            many.alias("m"),
-            (F.col("g.col") == F.col("m.col"))
-            & (F.col("g.grp") == F.col("m.grp"))
-            & F.col("g.gval").eqNullSafe(F.col("m.gval")),
-            "left",
-        )
-        .select(
-            "g.col",
-            "g.grp",
-            "g.gval",
-            "g.n",
-            F.when(F.col("g.mn") == F.col("g.mx"), F.lit(1))
-            .when(F.col("m.many"), F.lit(3))
-            .otherwise(F.lit(2))
-            .alias("d"),
-        )
+        found.select("grp", "gval", F.inline(per_column))
+        .where((F.col("col") != F.col("grp")) & (F.col("e.n") > 0))
+        .select("col", "grp", "gval", F.col("e.n").alias("n"), distinct.alias("d"))
     )
     per_pair = classified.groupBy("col", "grp").agg(
         F.count(F.lit(1)).alias("n_groups"),
@@ -413,9 +384,6 @@ def rule_a_filler(
                 cols = [c for c in cols if c in want_cols]
             if want_groupers is not None:
                 groupers = [g for g in groupers if g in want_groupers]
-        # a column that is entirely null has nothing to test
-        nonnull = df.agg(*[F.count(F.col(c)).alias(c) for c in cols]).first() if cols else None
-        cols = [c for c in cols if nonnull is not None and nonnull[c] > 0]
         part = _filler_for_table(t, df, cols, groupers, cfg)
         if part is not None:
             frames.append(part)
@@ -494,6 +462,31 @@ def profile_fk_inference(
     )
 
 
+def _eta2_by_group(df: DataFrame, metrics: list[str], groupers: list[str]) -> DataFrame:
+    """Eta² of every metric by every grouper, from the moments of each group in one pass."""
+    rows = _by_group(df, groupers, [F.col(m).cast("double") for m in metrics])
+    moments = [
+        F.struct(
+            F.lit(m).alias("metric_col"),
+            F.count(f"v{i}").alias("n"),
+            F.avg(f"v{i}").alias("mean"),
+            F.var_pop(f"v{i}").alias("var"),
+            F.min(f"v{i}").alias("mn"),
+            F.max(f"v{i}").alias("mx"),
+        ).alias(f"m{i}")
+        for i, m in enumerate(metrics)
+    ]
+    groups = rows.groupBy("grp", "gval").agg(*moments).select("grp", F.inline(F.array(*[f"m{i}" for i in range(len(metrics))])))
+    whole = Window.partitionBy("metric_col", "grp")
+    mean = F.sum(F.col("n") * F.col("mean")).over(whole) / F.sum("n").over(whole)
+    sums = groups.where("n > 0").withColumn("off", F.col("mean") - mean).groupBy("metric_col", "grp").agg(
+        F.sum(F.col("n") * F.col("off") * F.col("off")).alias("between"),
+        F.sum(F.col("n") * F.col("var")).alias("within"),
+        (F.min("mn") < F.max("mx")).alias("varies"),
+    )
+    return sums.where("varies").select("metric_col", "grp", (F.col("between") / (F.col("between") + F.col("within"))).alias("eta2"))
+
+
 def rule_b_eta2(
     tables: Mapping[str, DataFrame],
     cfg: Settings = DEFAULT,
@@ -513,23 +506,7 @@ def rule_b_eta2(
         groupers = disc.get(t, [])
         if not metrics or not groupers:
             continue
-        long = df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(m).alias("metric_col"),
-                            F.lit(g).alias("grp"),
-                            F.col(g).cast("string").alias("gval"),
-                            F.col(m).cast("double").alias("x"),
-                        )
-                        for m in metrics
-                        for g in groupers
-                    ]
-                )
-            ).alias("_p")
-        ).select("_p.*")
-        eta = eta_squared(long, ["metric_col", "grp"], "gval", "x").where(F.col("eta2").isNotNull())
+        eta = _eta2_by_group(df, metrics, groupers)
         frames.append(
             eta.select(
                 F.concat(F.lit(t + "."), F.col("metric_col")).alias("target"),
