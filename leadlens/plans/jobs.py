@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT, Settings
 from leadlens.operators import attribution as attr
-from leadlens.operators import contracts, diff, exports, journeys, kpis, predictive, profiling, readings, staging
+from leadlens.operators import contracts, diff, exports, journeys, kpis, predictive, profiling, readings, relations, staging
 from leadlens.operators.kpis import NO_FILTER, Filters
 from leadlens.plans import pipeline
 from leadlens.streaming import jobs as streaming
 from leadlens.plans.model import FunnelModel
+from leadlens.sources import catalog
 from leadlens.sources.raw import RawTables
 from leadlens.sources.storage import materialize
 
@@ -489,6 +490,11 @@ def ingest_any_source(spark: SparkSession, folder: str, dataset_id: str | None =
     return found.select("table_name", "position", "column_name", "kind", "rows")
 
 
+def relation_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and references of every table in a folder, described or not."""
+    return relations.relation_map(catalog.find_tables(spark, folder))
+
+
 def declared_metric_signal(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.declared_metric_signal(_raw(spark, folder).tables)
 
