@@ -4,15 +4,17 @@ Only the number of pieces of each length matters for the plan, so the search wor
 as many numbers as a sequence has tokens, however many documents there are. It takes the
 largest length left, enumerates fillings of the rest of its sequence that no other filling
 dominates, and repeats the chosen one as often as the counts allow. Branches whose waste
-can't beat the best plan so far are cut; the first plan comes from best-fit decreasing. The
-plan is a short list of patterns; pieces find their place by their rank among those of equal
-length, which Spark computes in parallel.
+can't beat the best plan so far are cut; the first plan comes from best-fit decreasing. Small
+parts of the plan are then searched again. The plan is a short list of patterns; pieces find
+their place by their rank among those of equal length, which Spark computes in parallel.
 """
 
 from __future__ import annotations
 
+import random
 import zlib
 from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +28,10 @@ from leadlens.llm.tokens import encoder, tokenizer_definition
 
 #: A pattern: lengths in one sequence, largest first, and how many sequences have it.
 Pattern = tuple[tuple[int, ...], int]
-#: Fillings looked at for one largest length, and steps of the search as a whole.
+#: Fillings tried for one largest length, and steps of the search as a whole.
 FILLINGS, SEARCH_STEPS = 6, 10_000
+#: Rounds of mending a plan, steps of the search in each, and sequences of either kind taken apart.
+MENDING_ROUNDS, MENDING_STEPS, MENDED = 400, 300, 8
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[Pattern]:
@@ -55,39 +59,90 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[Pattern]:
     return [(tuple(pattern), n) for found in groups.values() for pattern, n in found]
 
 
+def _reachable(lengths: list[int], counts: dict[int, int], room: int) -> list[int]:
+    """For each k, the sums up to `room` that the first k lengths can make, as the bits of a number."""
+    sums, mask = [1], (1 << (room + 1)) - 1
+    for length in lengths:
+        made, left, step = sums[-1], min(counts[length], room // length), 1
+        while left:  # 1, 2, 4, ... copies at once, then the rest
+            step = min(step, left)
+            made |= made << (step * length) & mask
+            left -= step
+            step *= 2
+        sums.append(made)
+    return sums
+
+
 def fillings(lengths: list[int], counts: dict[int, int], room: int, most_waste: int) -> list[tuple[int, ...]]:
-    """Ways to fill `room` with lengths on hand, least waste and largest lengths first.
+    """Ways to fill `room` with lengths on hand, fullest first, then those with the largest pieces.
 
-    `lengths` ascends. A filling that leaves room for another piece on hand, or that could
-    swap pieces for a single larger one, is dominated and left out.
+    `lengths` ascends. For each largest piece only a filling with the least waste is looked at;
+    the others with that piece are dominated by it.
     """
-    found: list[tuple[int, tuple[int, ...]]] = []
-    tries = 0
-
-    def extend(chosen: tuple[int, ...], rest: int, top: int) -> None:
-        nonlocal tries
-        k = bisect_right(lengths, min(rest, top)) - 1
-        while k >= 0 and counts[lengths[k]] <= chosen.count(lengths[k]):
-            k -= 1
-        if k < 0:
-            if rest <= most_waste:
-                found.append((rest, chosen))
-            return
-        while k >= 0 and len(found) < FILLINGS and tries < 50 * FILLINGS:
-            tries += 1
-            length = lengths[k]
-            if counts[length] > chosen.count(length):
-                extend((*chosen, length), rest - length, length)
-                if found and found[-1][0] == 0 and len(found[-1][1]) <= len(chosen) + 1:
-                    return  # an exact fit dominates all smaller choices here
+    lengths = lengths[: bisect_right(lengths, room)]
+    lengths = [length for length in lengths if counts[length]]
+    sums = _reachable(lengths, counts, room)
+    best = sums[-1].bit_length() - 1
+    if not best:
+        return [()] if room <= most_waste else []
+    choices = []
+    for k in range(len(lengths) - 1, -1, -1):
+        length = lengths[k]
+        smaller = sums[k] & ((1 << (room - length + 1)) - 1)
+        choices.append((room - length - (smaller.bit_length() - 1), k))
+        if len(choices) >= FILLINGS and choices[-1][0] == room - best:
+            break
+    found = []
+    top = len(lengths)
+    for total, k in [(best, top)] + [(room - waste, k) for waste, k in sorted(choices, key=lambda c: (c[0], -c[1]))[:FILLINGS]]:
+        chosen: list[int] = []
+        if k < top:
+            chosen.append(lengths[k])
+            total -= lengths[k]
+        while total:
             k -= 1
-
-    extend((), room, room)
-    return [chosen for _, chosen in sorted(found, key=lambda x: (x[0], len(x[1])))]
+            # as many of the largest length as leave a sum that the smaller ones can make
+            copies = min(counts[lengths[k]], total // lengths[k])
+            while copies and not sums[k] >> (total - copies * lengths[k]) & 1:
+                copies -= 1
+            chosen += [lengths[k]] * copies
+            total -= copies * lengths[k]
+        if room - sum(chosen) <= most_waste and tuple(chosen) not in found:
+            found.append(tuple(chosen))
+    return sorted(found, key=lambda pieces: room - sum(pieces))[:FILLINGS]
 
 
 def complete(counts: dict[int, int], capacity: int) -> list[Pattern]:
-    """A plan with as few sequences as the search finds; the lower bound ends it at once."""
+    """A plan with as few sequences as is found; the lower bound ends the search at once.
+
+    What the search leaves is mended in rounds: a few sequences with room and a few full ones are
+    taken apart and their pieces packed anew. The new ones stay unless they are more, or their room
+    is spread thinner.
+    """
+    bins = Counter[tuple[int, ...]]()
+    for pattern, times in search(counts, capacity, SEARCH_STEPS):
+        bins[pattern] += times
+    least = -(-sum(length * n for length, n in counts.items()) // capacity)
+    draw = random.Random(0)
+    room = lambda patterns: sum((capacity - sum(pattern)) ** 2 for pattern in patterns)
+    for _ in range(MENDING_ROUNDS):
+        if bins.total() <= least:
+            break
+        picked = []
+        for full in (False, True):
+            some = [pattern for pattern in bins if (sum(pattern) == capacity) == full]
+            picked += draw.sample(some, min(len(some), MENDED))
+        pieces = Counter(length for pattern in picked for length in pattern)
+        anew = Counter[tuple[int, ...]]()
+        for pattern, times in search(pieces, capacity, MENDING_STEPS):
+            anew[pattern] += times
+        if (anew.total(), -room(anew.elements())) <= (len(picked), -room(picked)):
+            bins = bins - Counter(picked) + anew
+    return list(bins.items())
+
+
+def search(counts: dict[int, int], capacity: int, most_steps: int) -> list[Pattern]:
+    """Depth-first search over fillings for the largest piece left, from best-fit as first plan."""
     total = sum(length * n for length, n in counts.items())
     least = -(-total // capacity)
     best = best_fit(counts, capacity)
@@ -130,7 +185,7 @@ def complete(counts: dict[int, int], capacity: int) -> list[Pattern]:
             left[top] -= 1
             choices = [(top, *rest) for rest in fillings(lengths, left, capacity - top, allowed)]
             left[top] += 1
-        if fewest <= least or steps >= SEARCH_STEPS:
+        if fewest <= least or steps >= most_steps:
             return best
         stack.append([choices, 0])
         while stack and stack[-1][1] >= len(stack[-1][0]):

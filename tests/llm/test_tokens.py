@@ -110,3 +110,40 @@ def test_search_beats_best_fit():
         assert sum(pattern) <= 100
         packed.update({length: n * pattern.count(length) for length in set(pattern)})
     assert packed == lengths
+
+
+def _fewest(lengths, capacity):
+    """The least number of sequences, by trying every place for every piece."""
+    best = len(lengths)
+
+    def place(k, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if k == len(lengths):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= lengths[k]}:
+            rest = list(rooms)
+            rest.remove(room)
+            place(k + 1, [*rest, room - lengths[k]])
+        place(k + 1, [*rooms, capacity - lengths[k]])
+
+    place(0, [])
+    return best
+
+
+def test_small_plans_are_the_best_there_are():
+    for seed in range(60):
+        draw = random.Random(seed)
+        lengths = sorted((draw.randint(3, 30) for _ in range(10)), reverse=True)
+        assert sum(n for _, n in complete(Counter(lengths), 40)) == _fewest(lengths, 40), lengths
+
+
+def test_pieces_that_fill_all_sequences_need_few_more():
+    draw, lengths = random.Random(1), []
+    while len(lengths) < 900:
+        a, b = draw.randint(513, 1000), draw.randint(513, 1000)
+        if 512 < 2048 - a - b < 1024:
+            lengths += [a, b, 2048 - a - b]
+    assert 300 <= sum(n for _, n in complete(Counter(lengths), 2048)) <= 303
