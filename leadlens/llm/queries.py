@@ -6,6 +6,7 @@ or folders. The operators themselves take any DataFrame and more parameters.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import secrets
 
@@ -69,7 +70,7 @@ def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The secret in `spark.leadlens.pseudonymKey`, or a new one for this run."""
     named = spark.conf.get("spark.leadlens.pseudonymKey", None)
-    return named.encode()[:64] if named else secrets.token_bytes(32)
+    return hashlib.sha512(named.encode()).digest() if named else secrets.token_bytes(32)
 
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
