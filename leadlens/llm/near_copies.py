@@ -9,9 +9,14 @@ steps.
 No group is expanded into all its pairs. Equal sets are one class from the start. Within a
 bucket every class is first compared with one leader, and the links found join most classes
 into few components. A pair inside one component needs no comparison, because it can't change
-the result. Of the rest, a set whose shingles are too often its own can't be similar enough to
-anything in its bucket and leaves it. New leaders are taken until few pairs are left, or they
-join no more of them; those are compared one by one.
+the result.
+
+The rest are told apart by how many sets hold a shingle. Put the shingles of every set in one
+order, rarest first: two similar sets have so much in common that they share a shingle near the
+beginning of both. If that one is rare, they are found as two of its few holders. If not, all
+that they share is frequent, so a set with too few frequent shingles leaves its buckets. New
+leaders are taken until few pairs are left, or they join no more of them; those are compared
+one by one.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.llm.components import connected_components, partial_components
@@ -36,6 +41,8 @@ BANDS, ROWS = 24, 5
 SLACK = 0.2
 #: Pairs left are compared one by one once there are at most so many for each bucket member.
 PAIRS_PER_MEMBER = 4
+#: A shingle is rare if at most so many sets hold it. This bounds the pairs found by rare shingles.
+RARE = 32
 
 
 def hash_family(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,16 +171,10 @@ def _similar(pairs: DataFrame, values: DataFrame, name: str, hundredths: int) ->
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, bounds = string_bytes(batch.column(1).cast(pa.binary()))
-        ids = np.repeat(batch.column(0).to_numpy(), np.diff(bounds) // 8)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(data.view(np.int64))], ["id", "shingle"])
-
-
-def _own_shingles(sets: DataFrame) -> DataFrame:
-    """How many shingles of each set no other of the sets has, where there are any: `id`, `own`."""
-    rows = sets.select("id", "shingles").mapInArrow(_shingle_rows, "id long, shingle long")
-    holders = rows.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
-    return holders.groupBy("id").agg(F.count("*").alias("own"))
+        data, bounds = string_bytes(batch.column(2).cast(pa.binary()))
+        at = np.repeat(np.arange(len(batch)), np.diff(bounds) // 8)
+        columns = [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), pa.array(data.view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "reach", "shingle"])
 
 
 def _open(placed: DataFrame) -> DataFrame:
@@ -195,6 +196,32 @@ def _able(placed: DataFrame, part: float) -> DataFrame:
     return placed
 
 
+def _by_rarity(placed: DataFrame, sets: DataFrame, hundredths: int) -> tuple[DataFrame, DataFrame]:
+    """The members with their number of frequent shingles as `common`, and the pairs (u, v) of
+    different components that share a rare shingle near the beginning of both sets."""
+    part = hundredths / (100 + hundredths)
+    members = _open(placed).groupBy("id").agg(F.min("smallest").alias("smallest"), F.min("component").alias("component"))
+    members = stored(members, "rarity-members")
+    size = F.length("shingles") / 8
+    partner = F.greatest("smallest", size * hundredths / 100)  # no similar set is smaller
+    reach = (size - F.ceil(part * (size + partner) - 1e-6) + 1).cast("long")
+    # sets of one repeated id are told apart by their hash
+    key = F.struct("id", F.xxhash64("shingles").alias("set"))
+    rows = sets.join(members, "id").select(key.alias("id"), reach.alias("reach"), "shingles")
+    rows = stored(rows.mapInArrow(_shingle_rows, "id struct<id: long, set: long>, reach long, shingle long"), "shingle-rows")
+    # written, so that a shingle that very many sets hold can be split in the join
+    holders = stored(rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "holders")
+    rows = stored(rows.join(holders, "shingle", "left").fillna(1, ["n"]), "rarity")
+    frequent = rows.where(F.col("n") > RARE).groupBy("id.id").agg(F.count("*").alias("frequent"))
+    rank = F.dense_rank().over(Window.partitionBy("id").orderBy("n", "shingle"))
+    rare = rows.where(F.col("n") <= RARE).withColumn("rank", rank).where("rank <= reach and n > 1")
+    rare = rare.select("id.id", "shingle").join(members.select("id", "component"), "id")
+    other = rare.select("shingle", F.col("id").alias("v"), F.col("component").alias("v_component"))
+    pairs = rare.join(other, "shingle").where("id > v and component != v_component").select(F.col("id").alias("u"), "v")
+    placed = placed.drop("common").join(frequent.withColumnRenamed("frequent", "common"), "id")
+    return placed, pairs
+
+
 def near_copies(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -261,15 +288,14 @@ def _links(
     part = hundredths / (100 + hundredths)  # of their summed sizes, two similar sets have in common
     links, before = None, float("inf")
     for step in count():
+        rare = None
         if step == 1:
-            own = _own_shingles(sets.join(_open(placed).select("id").distinct(), "id"))
-            common = F.col("common") - F.coalesce("own", F.lit(0))
-            placed = placed.join(own, "id", "left").withColumn("common", common).drop("own")
+            placed, rare = _by_rarity(placed, sets, hundredths)
         if step:
             placed = stored(_able(placed, part), "placed")
         open_ = stored(_open(placed), "open-members")
-        n_left = open_.select("bucket", "pairs").distinct().agg(F.sum("pairs")).first()[0]
-        if not n_left:
+        n_left = open_.select("bucket", "pairs").distinct().agg(F.sum("pairs")).first()[0] or 0
+        if not n_left and rare is None:
             return links
         last = n_left <= PAIRS_PER_MEMBER * n_members or n_left > 0.8 * before
         if last:
@@ -284,6 +310,8 @@ def _links(
             order = F.struct((F.col("common") - F.col("size")) * -1, F.xxhash64("id", F.lit(step)), "id")
             first = open_.groupBy("bucket").agg(F.min_by("id", order if step else "id").alias("v"))
             pairs = open_.join(stored(first, "leaders"), "bucket").where("id != v").select(F.col("id").alias("u"), "v")
+        if rare is not None:
+            pairs = pairs.union(rare)
         likely = _similar(pairs.distinct(), signatures, "signature", hundredths)
         found = stored(_similar(likely, sets, "shingles", hundredths), "links")
         links = found if links is None else links.union(found)

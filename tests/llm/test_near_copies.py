@@ -38,6 +38,26 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_copies_around_the_threshold_of_a_large_group(spark):
+    """Many copies lie just beyond the similarity, and some of them are linked by edits they share."""
+    draw, rows = random.Random(11), []
+    words = sentence("original", 120).split()
+    edits = [(place, sentence(place, 1)) for place in range(2, 118, 4)]
+    shared = [draw.sample(edits, 6) for _ in range(12)]
+    for k in range(200):
+        edited = list(words)
+        chosen = draw.sample(edits, draw.randint(0, 4)) if k % 2 else draw.choice(shared)
+        for place, word in chosen:
+            edited[place] = word
+        if k % 3 == 0:
+            edited[draw.randrange(120)] = sentence(k, 1)
+        rows.append((k, " ".join(edited[: 120 - draw.randint(0, 3)])))
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    expected = _expected(rows, 3, 85)
+    assert len({component for _, _, component in expected}) > 3
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
+
+
 def test_odd_rows_have_defined_results(odd_documents, no_documents):
     found = near_copies(odd_documents).collect()
     assert len(found) == odd_documents.count()
