@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT, Settings
 from leadlens.operators import attribution as attr
-from leadlens.operators import contracts, diff, exports, journeys, kpis, predictive, profiling, readings, relations, staging
+from leadlens.operators import campaigns, contracts, diff, exports, journeys, kpis, predictive, profiling, readings, relations, staging
 from leadlens.operators.kpis import NO_FILTER, Filters
 from leadlens.plans import pipeline
 from leadlens.streaming import jobs as streaming
@@ -685,6 +685,20 @@ def channel_credit(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.channel_credit(m.fct_leads, m.fct_touchpoints)
 
 
+# ---- campaigns ------------------------------------------------------------------------------
+
+
+def campaign_lift(spark: SparkSession, folder: str) -> DataFrame:
+    m = _core(spark, folder)
+    return campaigns.campaign_lift(m.fct_leads, m.stays_all, m.raw["campaign_contacts"], _last_move(m), m.cfg)
+
+
+def cost_per_sale(spark: SparkSession, folder: str, spend: DataFrame) -> DataFrame:
+    """Cost per lead and sale of each advertising campaign; `spend` has day, ad_id and amount."""
+    m = _core(spark, folder)
+    return campaigns.cost_per_sale(spend, m.fct_leads, m.dim_ads, kpis.kpi_cohorts(m.fct_leads, m.cut, m.cfg), m.cfg)
+
+
 # ---- forward-looking readings ---------------------------------------------------------------
 
 
