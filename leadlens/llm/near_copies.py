@@ -191,9 +191,18 @@ def _open(placed: DataFrame) -> DataFrame:
 
 def _able(placed: DataFrame, part: float) -> DataFrame:
     """The members of open buckets whose common shingles could reach `part` of both sizes."""
-    for _ in range(2):  # what leaves a bucket may have been its smallest set
-        placed = _open(placed).where(F.col("common") >= part * (F.col("size") + F.col("smallest")) - 1e-6).select(placed.columns)
-    return placed
+    return _open(placed).where(F.col("common") >= part * (F.col("size") + F.col("smallest")) - 1e-6).select(placed.columns)
+
+
+def _pairs_left(open_: DataFrame, part: float) -> int:
+    """At most so many pairs are still to be compared: for each set outside the largest component of
+    its bucket, the members that are small enough for the shingles it has in common."""
+    greatest = F.floor(F.col("common") / part - F.col("size") + 1e-6).alias("at")
+    none = F.lit(0).cast("long")
+    members = open_.groupBy("bucket", F.col("size").cast("long").alias("at")).agg(F.count("*").alias("members"), none.alias("sets"))
+    sets = open_.where("component != largest").groupBy("bucket", greatest).agg(none.alias("members"), F.count("*").alias("sets"))
+    so_far = F.sum("members").over(Window.partitionBy("bucket").orderBy("at"))
+    return members.union(sets).select((so_far * F.col("sets")).alias("n")).agg(F.sum("n")).first()[0] or 0
 
 
 def _by_rarity(placed: DataFrame, sets: DataFrame, hundredths: int) -> tuple[DataFrame, DataFrame]:
@@ -294,7 +303,10 @@ def _links(
         if step:
             placed = stored(_able(placed, part), "placed")
         open_ = stored(_open(placed), "open-members")
-        n_left = open_.select("bucket", "pairs").distinct().agg(F.sum("pairs")).first()[0] or 0
+        if step:
+            n_left = _pairs_left(open_, part)
+        else:
+            n_left = open_.select("bucket", "pairs").distinct().agg(F.sum("pairs")).first()[0] or 0
         if not n_left and rare is None:
             return links
         last = n_left <= PAIRS_PER_MEMBER * n_members or n_left > 0.8 * before
