@@ -10,7 +10,7 @@ between 12.2 and 12.3 is exactly 12.25 and rounds to 12.3.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,40 +30,45 @@ def exact_percentile(
     Returns one row per group that has at least one non-null value: group columns plus
     `out_col` as decimal(38,10) (callers round and cast). Groups are compared null-safely.
     """
+    return exact_percentiles(df.where(F.col(value_col).isNotNull()), group_cols, value_col, {out_col: fraction})
+
+
+def exact_percentiles(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    fractions: Mapping[str, float],
+    totals: Sequence[str] = (),
+) -> DataFrame:
+    """Several percentiles of `value_col` per group from one histogram, by output column.
+
+    The sums of the `totals` columns over all rows of the group come along. Groups without a
+    non-null value have null percentiles.
+    """
     groups = list(group_cols)
-    hist = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*groups, F.col(value_col).cast(_DEC).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
+    hist = df.groupBy(*groups, F.col(value_col).cast(_DEC).alias("_v")).agg(
+        F.count(value_col).alias("_c"), *[F.sum(x).alias(x) for x in totals]
     )
     ordered = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*groups)
     ranked = hist.select(
         *groups,
+        *totals,
         "_v",
         F.sum("_c").over(ordered).alias("_cum"),
-        F.sum("_c").over(whole).alias("_n"),
-    )
-    pos = (F.col("_n") - 1).cast(_DEC) * F.lit(fraction).cast(_DEC)
-    lo = F.floor(pos)
-    hi = F.ceil(pos)
-    picked = ranked.select(
-        *groups,
-        "_v",
-        "_cum",
-        pos.alias("_pos"),
-        lo.alias("_lo"),
-        hi.alias("_hi"),
+        (F.sum("_c").over(whole) - 1).cast(_DEC).alias("_last"),
     )
-    agg = picked.groupBy(*groups).agg(
-        F.min(F.when(F.col("_cum") > F.col("_lo"), F.col("_v"))).alias("_xlo"),
-        F.min(F.when(F.col("_cum") > F.col("_hi"), F.col("_v"))).alias("_xhi"),
-        F.first("_pos").alias("_pos"),
-        F.first("_lo").alias("_lo"),
+    places = {out: F.col("_last") * F.lit(fraction).cast(_DEC) for out, fraction in fractions.items()}
+    value_at = lambda place: F.min(F.when(F.col("_cum") > place, F.col("_v")))
+    agg = ranked.groupBy(*groups).agg(
+        *[F.sum(x).alias(x) for x in totals],
+        *[
+            F.struct(value_at(F.floor(pos)).alias("lo"), value_at(F.ceil(pos)).alias("hi"), F.max(pos - F.floor(pos)).cast(_DEC).alias("part")).alias(out)
+            for out, pos in places.items()
+        ],
     )
-    frac = (F.col("_pos") - F.col("_lo")).cast(_DEC)
-    value = (F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * frac).cast(_DEC)
-    return agg.select(*groups, value.alias(out_col))
+    between = lambda out: (F.col(f"{out}.lo") + (F.col(f"{out}.hi") - F.col(f"{out}.lo")) * F.col(f"{out}.part")).cast(_DEC)
+    return agg.select(*groups, *totals, *[between(out).alias(out) for out in fractions])
 
 
 def round_half_away(col: Column, digits: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leadlens.config import DEFAULT, Settings
 from leadlens.functions.ranking import with_previous
 from leadlens.functions.ratios import count_if, rate
-from leadlens.functions.stats import exact_percentile, round_half_away
+from leadlens.functions.stats import exact_percentiles, round_half_away
 from leadlens.functions.times import elapsed_days, elapsed_hours, local_date, local_wall_clock, parse_instant
 
 
@@ -153,7 +153,8 @@ def reply_times(messages: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Waits for an answer by local weekday and hour of the question.
 
     A question opens a run of the client's messages; the first message of anyone else closes it. So
-    only messages whose side differs from the one before matter, and questions and answers alternate.
+    only messages whose side differs from the one before matter, and questions and answers alternate:
+    an answer's question is the turn before it.
     """
     known = messages.where("sent_at is not null and contact_id is not null").select(
         "contact_id", "sent_at", "id", "sender_kind", F.coalesce(F.col("sender_kind") == cfg.client_kind, F.lit(False)).alias("client")
@@ -161,28 +162,22 @@ def reply_times(messages: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     order = [F.col("sent_at").asc_nulls_last(), F.col("id").asc_nulls_last()]
     seen = with_previous(known, "contact_id", "sent_at", order, ["client"])
     turns = seen.where(F.col("client") != F.coalesce("previous.client", F.lit(False))).drop("number", "previous")
-    turns = with_previous(turns, "contact_id", "sent_at", order, ["client"], "turn").drop("previous")
-    answers = turns.where("not client").select(
-        "contact_id", (F.col("turn") - 1).alias("turn"), F.col("sent_at").alias("answered_at"), F.col("sender_kind").alias("by")
-    )
-    asked = local_wall_clock(F.col("sent_at"), cfg.zone)
-    questions = turns.where("client").join(answers, ["contact_id", "turn"], "left").select(
+    turns = with_previous(turns, "contact_id", "sent_at", order, ["sent_at"], "turn")
+    asked_at = F.when(F.col("client"), F.col("sent_at")).otherwise(F.col("previous.sent_at"))
+    asked = local_wall_clock(asked_at, cfg.zone)
+    one_if = lambda condition: F.when(condition, 1).otherwise(0)
+    turns = turns.select(
         (F.weekday(asked) + 1).alias("weekday"),
         F.hour(asked).alias("hour"),
-        "answered_at",
-        "by",
-        (F.unix_micros("answered_at") - F.unix_micros("sent_at")).alias("wait"),
-    )
-    hours = ["weekday", "hour"]
-    counts = questions.groupBy(*hours).agg(
-        F.count(F.lit(1)).alias("questions"),
-        F.count("answered_at").alias("answered"),
-        count_if(F.col("by") == cfg.seller_kind).alias("by_seller"),
+        one_if(F.col("client")).alias("questions"),
+        one_if(~F.col("client")).alias("answered"),
+        one_if(F.col("sender_kind") == cfg.seller_kind).alias("by_seller"),
+        F.when(~F.col("client"), F.unix_micros("sent_at") - F.unix_micros(asked_at)).alias("wait"),
     )
-    for fraction, name in ((0.5, "median_wait"), (0.9, "p90_wait")):
-        waits = exact_percentile(questions, hours, "wait", fraction, name)
-        counts = counts.join(waits.withColumn(name, F.col(name).cast("double") / 60_000_000), hours, "left")
-    return counts
+    counted = ["questions", "answered", "by_seller"]
+    found = exact_percentiles(turns, ["weekday", "hour"], "wait", {"median_wait": 0.5, "p90_wait": 0.9}, counted)
+    minutes = lambda name: (F.col(name).cast("double") / 60_000_000).alias(name)
+    return found.select("weekday", "hour", *counted, minutes("median_wait"), minutes("p90_wait"))
 
 
 def phrase_conversion(messages: DataFrame, leads: DataFrame) -> DataFrame:

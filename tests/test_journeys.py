@@ -148,6 +148,15 @@ def test_reply_times_equal_a_walk_through_each_chat(spark):
             assert value is None if not waits[key] else math.isclose(value, np.percentile(waits[key], fraction), abs_tol=1e-6)
 
 
+def test_reply_times_send_no_messages_to_every_task(spark):
+    sent_at = F.timestamp_seconds(1_750_000_000 + F.col("id") * 600)
+    kind = F.when(F.col("id") % 2 == 0, "cliente").otherwise("vendedor")
+    chat = spark.range(100).select("id", F.lit(1).cast("long").alias("contact_id"), sent_at.alias("sent_at"), kind.alias("sender_kind"))
+    found = journeys.reply_times(chat)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.median_wait, r.p90_wait) for r in found.collect()} == {(10.0, 10.0)}
+
+
 def test_phrases_compare_exactly(spark):
     draw = random.Random(5)
     texts = ["hola", "Hola", "hola ", "", "é", "é", None, "x" * 5000]
