@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from leadlens.operators import profiling
 
 
@@ -78,3 +80,15 @@ def test_approx_distinct_within_bounds(spark):
             assert approx[k].approx_distinct == v
         else:
             assert abs(approx[k].approx_distinct - v) <= 0.05 * v
+
+
+def _plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_filler_sends_groups_and_not_rows_to_every_task(spark):
+    kind = F.col("id") % 4
+    value = F.when(kind < 3, "-").otherwise(F.col("id").cast("string"))
+    found = profiling.rule_a_filler({"t": spark.range(1000).select(kind.cast("string").alias("kind"), value.alias("value"))})
+    assert "BuildRight" in _plan(found) and "BuildLeft" not in _plan(found)
+    assert {(r.target, r.partition, r.rows) for r in found.collect()} == {("t.value", f"kind={k}", 250) for k in range(3)}
