@@ -92,3 +92,11 @@ def test_filler_sends_groups_and_not_rows_to_every_task(spark):
     found = profiling.rule_a_filler({"t": spark.range(1000).select(kind.cast("string").alias("kind"), value.alias("value"))})
     assert "BuildRight" in _plan(found) and "BuildLeft" not in _plan(found)
     assert {(r.target, r.partition, r.rows) for r in found.collect()} == {("t.value", f"kind={k}", 250) for k in range(3)}
+
+
+def test_key_values_are_not_sent_to_every_task(spark):
+    refs = [(F.col("id") % 80 + shift).alias(name) for name, shift in (("ref", 0), ("stray", 50))]
+    tables = {"parents": spark.range(100).toDF("key"), "children": spark.range(900).select(*refs)}
+    found = profiling.profile_fk_inference(tables)
+    assert [(r.child, r.parent, r.overlap) for r in found.collect()] == [("children.ref", "parents.key", 0.8)]
+    assert "SortMergeJoin [v" in _plan(found) and "BroadcastHashJoin [v" not in _plan(found)
