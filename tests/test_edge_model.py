@@ -8,6 +8,7 @@ import pytest
 
 from leadlens.oracle import ORACLE_SQL
 from leadlens.plans import jobs
+from leadlens.plans.model import FunnelModel
 
 from . import edge_data
 from .conftest import duck, duck_rows, spark_rows
@@ -132,3 +133,11 @@ def test_quarantine_reasons(spark, edge_folder):
     assert ("stage_changes", "unknown_stage", "1|2025-03-05 13:00:00-03:00") in q
     counts = {(r.table_name, r.rule): r.rows for r in jobs.contracts.quarantine_counts(jobs.quarantine_bad_rows(spark, edge_folder)).collect()}
     assert counts[("messages", "bad_json")] == 2
+
+
+def test_facts_that_others_need_are_stored_once_per_extract(spark, edge_folder):
+    first, second = (FunnelModel.from_folder(spark, edge_folder) for _ in range(2))
+    for name in ("clean_messages", "fct_tool_calls", "transitions_all", "stays_all", "cascade"):
+        files = set(getattr(first, name).inputFiles())
+        assert files and not any(file.startswith(f"file://{edge_folder}") for file in files)
+        assert files == set(getattr(second, name).inputFiles())
