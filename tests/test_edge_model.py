@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from leadlens.operators.leads import side_by_side
 from leadlens.oracle import ORACLE_SQL
 from leadlens.plans import jobs
 from leadlens.plans.model import FunnelModel
@@ -141,3 +142,22 @@ def test_facts_that_others_need_are_stored_once_per_extract(spark, edge_folder):
         files = set(getattr(first, name).inputFiles())
         assert files and not any(file.startswith(f"file://{edge_folder}") for file in files)
         assert files == set(getattr(second, name).inputFiles())
+
+
+def _joined_columns(df):
+    """Names of all columns that the joins of a frame's plan give out."""
+    todo, found = [df._jdf.queryExecution().optimizedPlan()], set()
+    while todo:
+        node = todo.pop()
+        todo += [node.children().apply(k) for k in range(node.children().size())]
+        if node.nodeName() == "Join":
+            found |= {node.output().apply(k).name() for k in range(node.output().size())}
+    return found
+
+
+def test_inputs_of_a_lead_meet_without_joins(spark):
+    counts = spark.createDataFrame([(1, 5), (2, 0)], "contact_id long, n long")
+    names = spark.createDataFrame([(2, "b"), (3, None)], "contact_id long, `first.name` string")
+    found = side_by_side({"counts": counts, "names": names})
+    assert {r.contact_id: (r.counts, r.names) for r in found.collect()} == {1: ((5,), None), 2: ((0,), ("b",)), 3: (None, (None,))}
+    assert not _joined_columns(found)
