@@ -167,6 +167,15 @@ def _row_ref(table: str):
     return F.concat_ws("|", *[F.col(c).cast("string") for c in ROW_REF_COLUMNS[table]])
 
 
+def _brief(table: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of every row and, as `_a` and `_b`, a 128-bit digest that stands for the whole row.
+
+    Texts may be long; digests tell rows apart just as well when they are joined and compared.
+    """
+    row = [x for c in table.columns for x in (F.col(c), F.col(c).isNull())]
+    return table.select(*dict.fromkeys(columns), F.xxhash64(F.lit(0), *row).alias("_a"), F.xxhash64(F.lit(1), *row).alias("_b"))
+
+
 def quarantine_bad_rows(tables: dict[str, DataFrame], filler_fields: list[str], cfg: Settings = DEFAULT) -> DataFrame:
     """Rows the model cannot use, one per (table, distinct raw row, failed rule).
 
@@ -205,7 +214,7 @@ def quarantine_bad_rows(tables: dict[str, DataFrame], filler_fields: list[str],
     )
     for t, col in (("stage_changes", "entity_id"), ("messages", "contact_id"), ("tool_calls", "contact_id"),
                    ("appointments", "contact_id"), ("crm_sync", "contact_id")):
-        df = tables[t]
+        df = _brief(tables[t], col, *ROW_REF_COLUMNS[t])
         orphan = df.join(contacts.select("_cid").distinct(), df[col] == F.col("_cid"), "left_anti").distinct()
         parts.append(
             orphan.select(
@@ -215,7 +224,7 @@ def quarantine_bad_rows(tables: dict[str, DataFrame], filler_fields: list[str],
         )
     dated = [
         ("stage_changes", moves.join(stage_ids, "_sid", "left_semi"), "entity_id", "created_at"),
-        ("messages", tables["messages"], "contact_id", "sent_at"),
+        ("messages", _brief(tables["messages"], "id", "contact_id", "sent_at"), "contact_id", "sent_at"),
     ]
     for t, df, col, ts in dated:
         early = df.join(contacts, df[col] == F.col("_cid")).where(parse_instant(F.col(ts)) < F.col("_created")).distinct()

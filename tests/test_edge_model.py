@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from leadlens.operators.contracts import quarantine_bad_rows
 from leadlens.operators.leads import side_by_side
 from leadlens.oracle import ORACLE_SQL
 from leadlens.plans import jobs
@@ -161,3 +162,9 @@ def test_inputs_of_a_lead_meet_without_joins(spark):
     found = side_by_side({"counts": counts, "names": names})
     assert {r.contact_id: (r.counts, r.names) for r in found.collect()} == {1: ((5,), None), 2: ((0,), ("b",)), 3: (None, (None,))}
     assert not _joined_columns(found)
+
+
+def test_quarantine_joins_rows_without_their_long_texts(spark, edge_folder):
+    raw = FunnelModel.from_folder(spark, edge_folder).raw
+    joined = _joined_columns(quarantine_bad_rows(raw.tables, []))
+    assert "sent_at" in joined and not joined & {"content", "payload", "arguments", "result"}
