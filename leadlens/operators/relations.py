@@ -31,15 +31,18 @@ class Columns(NamedTuple):
     places: tuple[int, ...]
 
 
-def _texts(group: Columns) -> list[Column]:
-    return [F.col(f"c{place}").cast("string") for place in group.places]
+def _placed(table: DataFrame, places: Sequence[int]) -> DataFrame:
+    """Two 64-bit hashes of some columns' texts, by place: each text is read once, however many pairs it is in."""
+    rows = table.toDF(*(f"c{k}" for k in range(len(table.columns))))
+    hashed = lambda k, seed: F.when(F.col(f"c{k}").isNotNull(), F.xxhash64(F.lit(seed), F.col(f"c{k}").cast("string")))
+    return rows.select(*[hashed(k, seed).alias(f"h{seed}_{k}") for k in places for seed in (0, 1)])
 
 
 def _digest(group: Columns, seed: int) -> Column:
-    """64 bits of the values' texts; null if any is null. Lengths keep pairs of texts apart."""
-    parts = _texts(group)
+    """64 bits of the values' texts; null if any is null."""
+    parts = [F.col(f"h{seed}_{place}") for place in group.places]
     known = reduce(Column.__and__, [part.isNotNull() for part in parts])
-    return F.when(known, F.xxhash64(F.lit(seed), *[x for part in parts for x in (F.length(part), part)]))
+    return F.when(known, F.xxhash64(*parts)) if len(parts) > 1 else parts[0]
 
 
 def _sketches(tables: Mapping[str, DataFrame], groups: Sequence[Columns]) -> DataFrame:
@@ -78,7 +81,7 @@ def relation_map(
     described = profile_columns(dict(tables), cfg).where("rows > 0 and kind in ('bigint', 'text')").collect()
     rows = {r.table_name: r.rows for r in described}
     kinds = {(r.table_name, r.position - 1): r.kind for r in described}
-    placed = {name: tables[name].toDF(*(f"c{k}" for k in range(len(tables[name].columns)))) for name in rows}
+    placed = {name: _placed(tables[name], range(len(tables[name].columns))) for name in rows}
     names = lambda group: ",".join(tables[group.table].columns[k] for k in group.places)
     spark = next(iter(tables.values())).sparkSession
     schema = "kind string, table_name string, column_names string, parent_table string, parent_columns string, share double"

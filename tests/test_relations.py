@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations, permutations
 
-from leadlens.operators.relations import relation_map
+from leadlens.operators.relations import Columns, _placed, _sketches, relation_map
 
 
 def _expected(tables):
@@ -53,3 +53,10 @@ def test_map_equals_a_comparison_of_all_columns(spark):
     assert ("reference", "visits", "day,hour of visit", "slots", "day,hour") in {row[:5] for row in found}
     stated = relation_map(frames, [("slots", ["open"], "ads", ["platform"])]).where("table_name = 'slots' and kind = 'reference'").collect()
     assert [tuple(r)[1:5] for r in stated] == [("slots", "open", "ads", "platform")]
+
+
+def test_each_text_is_hashed_once_for_all_its_pairs(spark):
+    table = spark.range(9).selectExpr("id", *(f"cast(id % {k} as string) c{k}" for k in range(2, 7)))
+    pairs = [Columns("t", pair) for pair in combinations(range(6), 2)]
+    plan = _sketches({"t": _placed(table, range(6))}, pairs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64(0, ") == 6
