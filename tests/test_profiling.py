@@ -100,3 +100,13 @@ def test_key_values_are_not_sent_to_every_task(spark):
     found = profiling.profile_fk_inference(tables)
     assert [(r.child, r.parent, r.overlap) for r in found.collect()] == [("children.ref", "parents.key", 0.8)]
     assert "SortMergeJoin [v" in _plan(found) and "BroadcastHashJoin [v" not in _plan(found)
+
+
+def test_report_plan_does_not_grow_with_the_tables(spark):
+    kind = F.col("id") % 4
+    value = F.when(kind < 3, "-").otherwise(F.col("id").cast("string"))
+    table = spark.range(1000).select(kind.cast("string").alias("kind"), value.alias("value"), (kind * 2.0).alias("metric"))
+    reports = [profiling.profile_report({f"t{k}": table for k in range(n)}) for n in (1, 3)]
+    one, three = (_plan(report).count("Exchange") for report in reports)
+    assert one == three
+    assert reports[1].count() == 3 * reports[0].count() == 3 * 4
