@@ -145,6 +145,13 @@ def test_facts_that_others_need_are_stored_once_per_extract(spark, edge_folder):
         assert files == set(getattr(second, name).inputFiles())
 
 
+def test_larger_parts_of_the_mart_are_read_from_files_of_their_own(spark, edge_folder):
+    m = FunnelModel.from_folder(spark, edge_folder)
+    for name in ("lead_attribution", "deepest_stage", "days_to_won", "lead_message_stats", "handoff_response"):
+        files = getattr(m, name).inputFiles()
+        assert files and all(f"/{name}/" in file for file in files)
+
+
 def _joined_columns(df):
     """Names of all columns that the joins of a frame's plan give out."""
     todo, found = [df._jdf.queryExecution().optimizedPlan()], set()
