@@ -2,6 +2,8 @@
 
 Leads are only ever counted from the mart (one row per lead); finer facts (stays, tool
 calls, appointments) are restricted to the filtered population with a left-semi join.
+Joins by lead are done by sorting: Spark guesses sizes from compressed files and would send
+the whole population to every task.
 Rates are `rate(a, b)` = round(100·a/b, 2) half away from zero, null on an empty base.
 Medians and percentiles are exact and interpolated, computed from value histograms.
 """
@@ -60,7 +62,7 @@ def filter_population(leads: DataFrame, filters: Filters = NO_FILTER) -> DataFra
 
 
 def _semi(df: DataFrame, population: DataFrame) -> DataFrame:
-    return df.join(population.select("contact_id"), "contact_id", "left_semi")
+    return df.join(population.select("contact_id").hint("merge"), "contact_id", "left_semi")
 
 
 def filter_options(leads: DataFrame, team: DataFrame) -> DataFrame:
