@@ -129,7 +129,7 @@ def kpi_sales_by_month(pop: DataFrame, stays: DataFrame, cfg: Settings = DEFAULT
     won = pop.where("is_won").select("contact_id", "current_stage")
     sold = (
         _semi(stays, won)
-        .join(won, "contact_id")
+        .join(won.hint("merge"), "contact_id")
         .where(F.col("stage") == F.col("current_stage"))
         .groupBy("contact_id")
         .agg(F.min("entered_at").alias("sold_at"))
@@ -253,7 +253,7 @@ def kpi_funnel_by(pop: DataFrame, stays: DataFrame, by: list[str]) -> DataFrame:
     seg = pop.select("contact_id", *by)
     per_lead = (
         stays.where(F.col("is_terminal") == F.lit(False))
-        .join(seg, "contact_id")
+        .join(seg.hint("merge"), "contact_id")
         .groupBy(*by, "contact_id", "stage")
         .agg(
             F.sum("days").alias("days"),
@@ -322,7 +322,7 @@ def seller_rows(pop: DataFrame, stays: DataFrame, team: DataFrame, cfg: Settings
     team_dim = team.select(F.col("member_id").alias("seller_id"), "name", "role")
     return (
         pop.join(team_dim, "seller_id")
-        .join(stale, "contact_id", "left")
+        .join(stale.hint("merge"), "contact_id", "left")
         .groupBy("seller_id", "name", "role")
         .agg(
             F.count(F.lit(1)).cast("long").alias("leads"),
@@ -413,7 +413,7 @@ def kpi_handoff(pop: DataFrame) -> DataFrame:
 
 def kpi_tools(pop: DataFrame, calls: DataFrame) -> DataFrame:
     """Per tool: call-weighted and lead-weighted conversion of the leads it touched."""
-    c = calls.join(pop.select("contact_id", "is_won"), "contact_id")
+    c = calls.join(pop.select("contact_id", "is_won").hint("merge"), "contact_id")
     g = c.groupBy("tool").agg(
         F.count(F.lit(1)).cast("long").alias("calls"),
         F.count_distinct("contact_id").cast("long").alias("leads_touched"),
