@@ -5,6 +5,7 @@ text over three views (`pop` = filtered leads, `leads` = all leads, `stays`, `ca
 `team`). It runs on Spark SQL to cross-check the DataFrame implementation under many
 filter cases, and the same text runs on DuckDB, so a dialect object supplies the few
 expressions that differ (local calendar fields, elapsed seconds, percentile rounding).
+Hints are comments to DuckDB.
 """
 
 from __future__ import annotations
@@ -163,7 +164,7 @@ WITH stale AS (
   SELECT contact_id, max(days) AS stale_days FROM stays
   WHERE is_current AND is_terminal = false AND stage_order IS NOT NULL GROUP BY contact_id),
 per AS (
-  SELECT t.member_id AS seller_id, t.name, t.role, count(*) AS leads,
+  SELECT /*+ MERGE(s) */ t.member_id AS seller_id, t.name, t.role, count(*) AS leads,
          count(*) FILTER (WHERE p.is_won) AS won,
          count(*) FILTER (WHERE p.channel = 'ad') AS paid_leads,
          count(*) FILTER (WHERE p.channel = 'ad' AND p.is_won) AS paid_won,
